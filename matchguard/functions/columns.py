@@ -79,3 +79,13 @@ def zero_sum(cols: list[Column]) -> Column:
     for c in cols[1:]:
         total = total + F.coalesce(c, F.lit(0))
     return total
+
+
+def round_half_even(col: Column, digits: int = 2) -> Column:
+    """Round half to even on the scaled binary value (as NumPy's ``round``).
+
+    ``bround`` rounds the decimal text of a double instead, which differs
+    on values such as 6.7250000000000005.
+    """
+    scale = float(10 ** digits)
+    return F.rint(col * scale) / scale
