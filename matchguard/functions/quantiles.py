@@ -1,17 +1,18 @@
 """Exact order statistics and quantiles, computed without a global sort.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, which does not scale.  Here an order statistic of rank ``k`` is
-found in two passes:
+buffer, which does not scale.  Here the order statistics of wanted ranks
+are found in three passes, for any number of columns at once:
 
-1. ``percentile_approx`` (rank error at most ``n / accuracy``) gives a value
-   bracket around each wanted rank, and one aggregate counts the values below
-   and up to each bracket.
-2. Only values inside a bracket (about ``6n / accuracy`` of them) are ranked
-   exactly.  If a bracket misses its rank, the full range is used instead, so
-   the result is always exact.
+1. one aggregate gives each column's count and ``percentile_approx``
+   brackets (rank error at most ``n / accuracy``) around each wanted rank;
+2. one aggregate counts, per bracket, the values below and up to it;
+3. the values inside the brackets (about ``6n / accuracy`` per bracket) are
+   tagged with their bracket, ranked by a window partitioned by bracket,
+   and the wanted positions are picked.
 
-Only a handful of scalars reach the Spark driver.
+If a bracket misses its rank, the full range is used for it, so the result
+is always exact.  Only a handful of scalars reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -24,61 +25,106 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 100_000
 
 
-def _values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+def column_order_statistics(df: DataFrame, wanted: dict[str, list[int]] | None = None,
+                            accuracy: int = DEFAULT_ACCURACY,
+                            quantiles: dict[str, list[float]] | None = None):
+    """Order statistics per column.
+
+    ``wanted`` maps a column to 1-based ranks; ``quantiles`` maps a column to
+    quantile levels whose bracketing ranks are derived from the count.
+    Returns ``(counts, values)`` with ``values[(col, rank)]``.
+    """
+    wanted = {c: list(r) for c, r in (wanted or {}).items()}
+    cols = sorted(set(wanted) | set(quantiles or {}))
+    vals = {c: F.col(c).cast("double") for c in cols}
+    counts_row = df.agg(*[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    counts = {c: int(counts_row[f"n{i}"]) for i, c in enumerate(cols)}
+    for c, qs in (quantiles or {}).items():
+        n = counts[c]
+        for q in qs:
+            pos = q * (n - 1)
+            wanted.setdefault(c, []).extend([int(math.floor(pos)) + 1, int(math.ceil(pos)) + 1])
+    tasks = []
+    for c in cols:
+        n = counts[c]
+        for r in sorted({r for r in wanted.get(c, []) if 1 <= r <= n}):
+            tasks.append((c, r))
+    if not tasks:
+        return counts, {}
+
+    eps = 3.0 / accuracy
+    probes: dict[str, list[float]] = {}
+    for c, r in tasks:
+        q = (r - 1) / max(counts[c] - 1, 1)
+        probes.setdefault(c, []).extend([max(0.0, q - eps), min(1.0, q + eps)])
+    prow = df.agg(*[F.percentile_approx(vals[c], probes[c], accuracy).alias(f"b{i}")
+                    for i, c in enumerate(probes)]).first()
+    brackets = {}
+    seen: dict[str, int] = {}
+    for c, r in tasks:
+        k = seen.get(c, 0)
+        b = prow[f"b{list(probes).index(c)}"]
+        brackets[(c, r)] = (b[2 * k], b[2 * k + 1])
+        seen[c] = k + 1
+
+    crow = df.agg(*[x for i, (c, r) in enumerate(tasks) for x in (
+        F.count_if(vals[c] < F.lit(brackets[(c, r)][0])).alias(f"lo{i}"),
+        F.count_if(vals[c] <= F.lit(brackets[(c, r)][1])).alias(f"hi{i}"))]).first()
+    below = {}
+    for i, (c, r) in enumerate(tasks):
+        lo, hi = brackets[(c, r)]
+        b, u = crow[f"lo{i}"], crow[f"hi{i}"]
+        if b >= r or u < r:
+            lo, hi, b = -math.inf, math.inf, 0
+        brackets[(c, r)] = (lo, hi)
+        below[(c, r)] = b
+
+    tagged = None
+    for i, (c, r) in enumerate(tasks):
+        lo, hi = brackets[(c, r)]
+        part = df.where((vals[c] >= F.lit(lo)) & (vals[c] <= F.lit(hi))).select(
+            F.lit(i).alias("t"), vals[c].alias("v"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    # Each window partition is one bracket: about 6n / accuracy values.
+    ranked = tagged.select("t", "v", F.row_number().over(Window.partitionBy("t").orderBy("v")).alias("k"))
+    want = F.lit(False)
+    for i, (c, r) in enumerate(tasks):
+        want = want | ((F.col("t") == i) & (F.col("k") == r - below[(c, r)]))
+    picked = {row["t"]: row["v"] for row in ranked.where(want).collect()}
+    return counts, {(c, r): picked[i] for i, (c, r) in enumerate(tasks)}
 
 
 def order_statistics(df: DataFrame, col: str, ranks: list[int],
                      accuracy: int = DEFAULT_ACCURACY, n: int | None = None) -> dict[int, float]:
     """Values of 1-based ``ranks`` among the sorted non-null values of ``col``."""
-    values = _values(df, col)
-    if n is None:
-        n = values.count()
-    ranks = sorted({r for r in ranks if 1 <= r <= n})
-    if not ranks:
-        return {}
-    eps = 3.0 / accuracy
-    probes = []
-    for r in ranks:
-        q = (r - 1) / max(n - 1, 1)
-        probes += [max(0.0, q - eps), min(1.0, q + eps)]
-    bounds = values.agg(F.percentile_approx("v", probes, accuracy).alias("b")).first()["b"]
-    counts = values.agg(*[
-        x for i in range(len(ranks))
-        for x in (F.count_if(F.col("v") < F.lit(bounds[2 * i])),
-                  F.count_if(F.col("v") <= F.lit(bounds[2 * i + 1])))
-    ]).first()
+    _, values = column_order_statistics(df, {col: ranks}, accuracy)
+    return {r: values[(col, r)] for r in ranks if (col, r) in values}
+
+
+def multi_quantiles(df: DataFrame, wanted: dict[str, list[float]],
+                    accuracy: int = DEFAULT_ACCURACY) -> dict[str, tuple[int, list[float | None]]]:
+    """Per column ``(n, [quantile(q)...])`` with linear interpolation at ``q(n-1)``."""
+    counts, values = column_order_statistics(df, None, accuracy, quantiles=wanted)
     out = {}
-    for i, r in enumerate(ranks):
-        lo, hi = bounds[2 * i], bounds[2 * i + 1]
-        below, upto = counts[2 * i], counts[2 * i + 1]
-        if below >= r or upto < r:
-            lo, hi, below = -math.inf, math.inf, 0
-        inside = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-        # Ranks one bracket, whose size is bounded by about 6n / accuracy values.
-        ranked = inside.select("v", F.row_number().over(Window.orderBy("v")).alias("r"))
-        out[r] = ranked.where(F.col("r") == r - below).first()["v"]
+    for c, qs in wanted.items():
+        n = counts[c]
+        res = []
+        for q in qs:
+            if n == 0:
+                res.append(None)
+                continue
+            pos = q * (n - 1)
+            lo, hi = int(math.floor(pos)), int(math.ceil(pos))
+            v_lo, v_hi = values[(c, lo + 1)], values[(c, hi + 1)]
+            res.append(v_lo + (pos - lo) * (v_hi - v_lo))
+        out[c] = (n, res)
     return out
 
 
 def exact_quantiles(df: DataFrame, col: str, qs: list[float],
                     accuracy: int = DEFAULT_ACCURACY) -> tuple[int, list[float | None]]:
-    """``(n, [quantile(q) for q in qs])``, linear interpolation at ``q(n-1)``."""
-    n = _values(df, col).count()
-    if n == 0:
-        return 0, [None for _ in qs]
-    wanted = []
-    for q in qs:
-        pos = q * (n - 1)
-        wanted += [int(math.floor(pos)) + 1, int(math.ceil(pos)) + 1]
-    stats = order_statistics(df, col, wanted, accuracy, n)
-    out = []
-    for q in qs:
-        pos = q * (n - 1)
-        lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-        v_lo, v_hi = stats[lo + 1], stats[hi + 1]
-        out.append(v_lo + (pos - lo) * (v_hi - v_lo))
-    return n, out
+    """``(n, [quantile(q) for q in qs])`` of one column."""
+    return multi_quantiles(df, {col: list(qs)}, accuracy)[col]
 
 
 def exact_quantile(df: DataFrame, col: str, q: float) -> float | None:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import DEFAULT_THRESHOLDS, LEAGUE_FEATURES, Thresholds
 from matchguard.functions.quantiles import exact_quantile, order_statistics
+from matchguard.session import materialize
 
 
 def present_features(df: DataFrame, features=LEAGUE_FEATURES) -> list[str]:
@@ -36,6 +37,8 @@ def synthetic_labels(processed: DataFrame, thresholds: Thresholds = DEFAULT_THRE
     Uses values before null filling; a NULL value meets no condition.
     """
     t = thresholds
+    processed = materialize(processed.select("match_id", "total_flags", "odds_movement_abs_max",
+                                             "total_goals"))
     p95 = exact_quantile(processed, "odds_movement_abs_max", t.label_movement_quantile)
     stats = processed.agg(F.avg("total_goals").alias("__gm"),
                           F.stddev_samp("total_goals").alias("__gs"))

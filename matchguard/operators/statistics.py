@@ -15,8 +15,9 @@ from pyspark.sql import types as T
 
 from matchguard.config import FLAG_COLUMNS
 from matchguard.functions import distributions as D
-from matchguard.functions.quantiles import exact_quantiles
+from matchguard.functions.quantiles import exact_quantiles, multi_quantiles
 from matchguard.functions.ranks import mid_rank, prefix_counts
+from matchguard.session import materialize
 
 OUTLIER_MEASURES = ("total_goals", "total_cards", "odds_movement_abs_max", "total_fouls")
 SPEARMAN_PAIRS = (
@@ -96,8 +97,8 @@ def _value_counts(df: DataFrame, value: str, group: str | None) -> DataFrame:
 def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
                  group: str = "result_surprise", min_rows: int = 10) -> DataFrame:
     """Two-sided U test of ``value`` between group 1 and group 0."""
-    data = processed.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)).select(
-        F.col(value).cast("double").alias("v"), F.col(group).alias("g"))
+    data = materialize(processed.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)).select(
+        F.col(value).cast("double").alias("v"), F.col(group).alias("g")))
     counts = data.groupBy("v").agg(F.count_if(F.col("g") == 1).alias("c1"),
                                    F.count(F.lit(1)).alias("c"))
     ranked = prefix_counts(counts, [], "v", ["c"])
@@ -197,11 +198,13 @@ def spearman_pairs(processed: DataFrame, pairs=SPEARMAN_PAIRS, min_rows: int = 3
 
 def iqr_outliers(processed: DataFrame, measures=OUTLIER_MEASURES, min_rows: int = 10) -> DataFrame:
     spark = processed.sparkSession
+    processed = materialize(processed.select(*[m for m in measures if m in processed.columns]))
     rows = []
+    quart = multi_quantiles(processed, {m: [0.25, 0.75] for m in measures if m in processed.columns})
     for m in measures:
-        if m not in processed.columns:
+        if m not in quart:
             continue
-        n, (q1, q3) = exact_quantiles(processed, m, [0.25, 0.75])
+        n, (q1, q3) = quart[m]
         if n < min_rows:
             continue
         iqr = q3 - q1

@@ -72,3 +72,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder and return the reloaded frame.
+
+    Used before several passes over the same intermediate result (exact
+    quantiles, model fitting) so each pass reads the stored rows instead of
+    recomputing the lineage.  Project to the needed columns first.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
