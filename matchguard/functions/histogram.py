@@ -31,7 +31,12 @@ def equal_width_histogram(df: DataFrame, col: str, nbins: int, group: str | None
         F.when(F.col("__mn") == F.col("__mx"), F.col("__mn") - 0.5).otherwise(F.col("__mn")).alias("__lo"),
         F.when(F.col("__mn") == F.col("__mx"), F.col("__mx") + 0.5).otherwise(F.col("__mx")).alias("__hi"))
     width = (F.col("__hi") - F.col("__lo")) / nbins
-    binned = vals.join(F.broadcast(ranges), g, "inner") if g else vals.crossJoin(F.broadcast(ranges))
+    if g:
+        # One range row per group: a small table, broadcast.
+        binned = vals.join(F.broadcast(ranges), g, "inner")
+    else:
+        binned = vals.withColumns({"__lo": ranges.select("__lo").scalar(),
+                                   "__hi": ranges.select("__hi").scalar()})
     idx = F.least(F.floor((F.col("__x") - F.col("__lo")) / (F.col("__hi") - F.col("__lo")) * nbins) + 1,
                   F.lit(nbins)).cast("int")
     counts = binned.groupBy(*g, idx.alias("bin")).agg(F.count(F.lit(1)).alias("matches"))
@@ -54,15 +59,12 @@ def fixed_edge_histogram(df: DataFrame, col: str, edges: list[float],
     vals = df.where(x.isNotNull() & (x >= edges[0]) & (x <= edges[-1]))
     idx = F.least(F.size(F.filter(edge_arr, lambda e: e <= x)), F.lit(nbins)).cast("int")
     counts = vals.groupBy(*g, idx.alias("bin")).agg(F.count(F.lit(1)).alias("matches"))
-    spark = df.sparkSession
-    bins = spark.createDataFrame([(i + 1, float(edges[i]), float(edges[i + 1])) for i in range(nbins)],
-                                 "bin int, lower double, upper double")
+    bins = F.array(*[F.struct(F.lit(i + 1).alias("bin"), F.lit(float(edges[i])).alias("lower"),
+                              F.lit(float(edges[i + 1])).alias("upper")) for i in range(nbins)])
     if g:
-        groups = vals.select(*g).distinct()
-        grid = groups.crossJoin(F.broadcast(bins))
+        grid = vals.select(*g).distinct().select(*g, F.inline(bins))
     else:
-        present = vals.limit(1).select(F.lit(1).alias("__p"))
-        grid = bins.crossJoin(present).drop("__p")
+        grid = vals.agg(F.count(F.lit(1)).alias("__c")).where("__c > 0").select(F.inline(bins))
     return (grid.join(counts, [*g, "bin"], "left")
             .select(*g, "bin", "lower", "upper",
                     F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches")))

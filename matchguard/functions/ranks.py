@@ -27,8 +27,8 @@ def prefix_counts(counts: DataFrame, group: list[str], value: str, count_cols: l
             F.percentile_approx(value, probes, 10_000).alias("__cuts"))
         df = counts.join(cuts, group, "left")
     else:
-        cuts = counts.agg(F.percentile_approx(value, probes, 10_000).alias("__cuts"))
-        df = counts.crossJoin(F.broadcast(cuts))
+        cuts = counts.agg(F.percentile_approx(value, probes, 10_000)).scalar()
+        df = counts.withColumn("__cuts", cuts)
     df = df.withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
 
     totals = df.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in count_cols])

@@ -2,8 +2,8 @@
 
 Each flag is 0/1 and a NULL input gives 0.  A flag whose input column is
 absent from the frame is left out.  The card flag needs the table-wide mean
-and sample deviation of ``total_cards``: one global aggregate, a single row,
-cross-joined (broadcast) back -- its size is fixed at one row.
+and sample deviation of ``total_cards``: one global aggregate used as a scalar
+subquery.
 """
 
 from __future__ import annotations
@@ -37,13 +37,11 @@ def with_flags(df: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
     df = df.withColumns(out)
 
     if "flag_cards_anomaly" in flags and "total_cards" in cols:
-        stats = df.agg(F.avg("total_cards").alias("__cm"),
-                       F.stddev_samp("total_cards").alias("__cs"))
-        z = F.try_divide(F.col("total_cards") - F.col("__cm"), F.col("__cs"))
-        df = (df.crossJoin(F.broadcast(stats))
-              .withColumn("flag_cards_anomaly",
-                          F.when(F.col("__cs") > 0, flag(z > t.cards_z)).otherwise(F.lit(0)))
-              .drop("__cm", "__cs"))
+        mean = df.agg(F.avg("total_cards")).scalar()
+        sd = df.agg(F.stddev_samp("total_cards")).scalar()
+        z = F.try_divide(F.col("total_cards") - mean, sd)
+        df = df.withColumn("flag_cards_anomaly",
+                           F.when(sd > 0, flag(z > t.cards_z)).otherwise(F.lit(0)))
     present = [f for f in flags if f in df.columns]
     total = F.lit(0)
     for f in present:

@@ -1,8 +1,8 @@
 """Scorer inputs: feature matrix, rule-made labels, scaling, split, weights.
 
 Global statistics (means, deviations, the movement quantile) are single-row
-aggregates joined back as a broadcast of one row; the split cut-offs are one
-row per label.  Nothing scales with the data except the narrow projections.
+aggregates used as scalar subqueries; the split cut-offs are one value per
+label.  Nothing scales with the data except the narrow projections.
 """
 
 from __future__ import annotations
@@ -40,15 +40,14 @@ def synthetic_labels(processed: DataFrame, thresholds: Thresholds = DEFAULT_THRE
     processed = materialize(processed.select("match_id", "total_flags", "odds_movement_abs_max",
                                              "total_goals"))
     p95 = exact_quantile(processed, "odds_movement_abs_max", t.label_movement_quantile)
-    stats = processed.agg(F.avg("total_goals").alias("__gm"),
-                          F.stddev_samp("total_goals").alias("__gs"))
-    z = F.try_divide(F.col("total_goals") - F.col("__gm"), F.col("__gs"))
+    gm = processed.agg(F.avg("total_goals")).scalar()
+    gs = processed.agg(F.stddev_samp("total_goals")).scalar()
+    z = F.try_divide(F.col("total_goals") - gm, gs)
     cond = F.coalesce(F.col("total_flags") >= t.label_min_flags, F.lit(False))
     if p95 is not None:
         cond = cond | F.coalesce(F.col("odds_movement_abs_max") > F.lit(p95), F.lit(False))
-    cond = cond | F.coalesce((F.col("__gs") > 0) & (F.abs(z) > t.label_goals_z), F.lit(False))
-    return (processed.crossJoin(F.broadcast(stats))
-            .select("match_id", cond.cast("int").alias("label")))
+    cond = cond | F.coalesce((gs > 0) & (F.abs(z) > t.label_goals_z), F.lit(False))
+    return processed.select("match_id", cond.cast("int").alias("label"))
 
 
 def scaler_statistics(features: DataFrame, cols: list[str]) -> DataFrame:
@@ -64,10 +63,10 @@ def scaler_statistics(features: DataFrame, cols: list[str]) -> DataFrame:
 
 def standardize(features: DataFrame, stats: DataFrame, cols: list[str],
                 keep=("match_id",)) -> DataFrame:
-    """``(x - mean) / sd`` with statistics from ``stats`` (one row, broadcast)."""
-    j = features.crossJoin(F.broadcast(stats))
-    return j.select(*keep, *[((F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__sd")).alias(c)
-                             for c in cols])
+    """``(x - mean) / sd`` with statistics from ``stats`` (one row, as scalars)."""
+    return features.select(*keep, *[
+        ((F.col(c) - stats.select(f"{c}__mean").scalar()) / stats.select(f"{c}__sd").scalar()).alias(c)
+        for c in cols])
 
 
 def split_hash(seed: int):
@@ -116,6 +115,5 @@ def balanced_class_weights(split: DataFrame) -> DataFrame:
     """Per label on training rows: count and ``n_train / (2 × count)``."""
     train = split.where(~F.col("is_test"))
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    n = counts.agg(F.sum("rows").alias("__n"))
-    return (counts.crossJoin(F.broadcast(n))
-            .select("label", "rows", (F.col("__n") / (2.0 * F.col("rows"))).alias("weight")))
+    n = train.agg(F.count(F.lit(1))).scalar()
+    return counts.select("label", "rows", (n / (2.0 * F.col("rows"))).alias("weight"))

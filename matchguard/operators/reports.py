@@ -30,16 +30,15 @@ def flag_count_distribution(processed: DataFrame) -> DataFrame:
     spark = processed.sparkSession
     counts = processed.groupBy(F.col("total_flags").cast("int").alias("total_flags")).agg(
         F.count(F.lit(1)).alias("matches"))
-    totals = processed.agg(F.count(F.lit(1)).alias("__n"),
-                           F.count_if(F.col("total_flags") >= 3).alias("__n3"))
+    n = processed.agg(F.count(F.lit(1))).scalar()
+    n3 = processed.agg(F.count_if(F.col("total_flags") >= 3)).scalar()
     base = spark.range(0, 6).select(F.col("id").cast("int").alias("total_flags"))
     grid = base.join(counts.select("total_flags"), "total_flags", "full_outer")
     out = grid.join(counts, "total_flags", "left").where(F.col("total_flags").isNotNull())
-    return (out.crossJoin(F.broadcast(totals))
-            .select("total_flags",
-                    F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
-                    F.try_divide(F.coalesce(F.col("matches"), F.lit(0)) * 100.0, F.col("__n")).alias("pct"),
-                    F.try_divide(F.col("__n3") * 100.0, F.col("__n")).alias("pct_3_or_more")))
+    return out.select("total_flags",
+                      F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
+                      F.try_divide(F.coalesce(F.col("matches"), F.lit(0)) * 100.0, n).alias("pct"),
+                      F.try_divide(n3 * 100.0, n).alias("pct_3_or_more"))
 
 
 def flags_by_league(processed: DataFrame) -> DataFrame:
@@ -69,9 +68,9 @@ def movement_profile(processed: DataFrame, col: str = "odds_movement_abs_max",
     agg = processed.where(F.col(col).isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean"), F.max(col).alias("max"),
         F.count_if(F.abs(F.col(col)) > threshold).alias("above_015"))
-    q = spark.createDataFrame([(median, p95, p99)], "median double, p95 double, p99 double")
-    return agg.crossJoin(q).select(
-        "n", "mean", "median", "p95", "p99", "max",
+    return agg.select(
+        "n", "mean", F.lit(median).cast("double").alias("median"),
+        F.lit(p95).cast("double").alias("p95"), F.lit(p99).cast("double").alias("p99"), "max",
         F.when(F.col("n") > 0, F.col("above_015")).cast("long").alias("above_015"),
         F.try_divide(F.col("above_015") * 100.0, F.col("n")).alias("pct_above_015"))
 

@@ -41,8 +41,8 @@ def blend(df: DataFrame, group: list[str], t: Thresholds = DEFAULT_THRESHOLDS,
         # One row per batch (scoring run): a few rows, broadcast.
         j = df.join(F.broadcast(bounds), group, "left")
     else:
-        bounds = df.agg(F.min(decision).alias("__dmin"), F.max(decision).alias("__dmax"))
-        j = df.crossJoin(F.broadcast(bounds))
+        j = df.withColumns({"__dmin": df.agg(F.min(decision)).scalar(),
+                            "__dmax": df.agg(F.max(decision)).scalar()})
     iso = normalized_anomaly(decision)
     raw = 100.0 * (t.weight_iso * iso + t.weight_rf * F.col(rf) + t.weight_lr * F.col(lr))
     raw = F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0))

@@ -17,7 +17,7 @@ from matchguard.config import FLAG_COLUMNS
 from matchguard.functions import distributions as D
 from matchguard.functions.quantiles import exact_quantiles, multi_quantiles
 from matchguard.functions.ranks import mid_rank, prefix_counts
-from matchguard.session import materialize
+from matchguard.session import materialize, ship_package
 
 OUTLIER_MEASURES = ("total_goals", "total_cards", "odds_movement_abs_max", "total_fouls")
 SPEARMAN_PAIRS = (
@@ -52,13 +52,14 @@ def flag_correlation(processed: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:
 
 def _chi_square_from_cells(cells: DataFrame) -> DataFrame:
     """Chi-square of independence from ``(r, c, observed)`` cells (zeros included)."""
+    ship_package(cells.sparkSession)
     rows_t = cells.groupBy("r").agg(F.sum("o").alias("rt"))
     cols_t = cells.groupBy("c").agg(F.sum("o").alias("ct"))
-    n = cells.agg(F.sum("o").alias("n"))
-    dims = cells.agg(F.countDistinct(F.when(F.col("o") > 0, F.col("r"))).alias("nr"),
-                     F.countDistinct(F.when(F.col("o") > 0, F.col("c"))).alias("nc"))
-    j = (cells.join(rows_t, "r").join(cols_t, "c").crossJoin(n).crossJoin(dims)
-         .withColumn("e", F.col("rt") * F.col("ct") / F.col("n"))
+    n = cells.agg(F.sum("o")).scalar()
+    nr = cells.agg(F.countDistinct(F.when(F.col("o") > 0, F.col("r")))).scalar()
+    nc = cells.agg(F.countDistinct(F.when(F.col("o") > 0, F.col("c")))).scalar()
+    j = (cells.join(rows_t, "r").join(cols_t, "c")
+         .withColumns({"e": F.col("rt") * F.col("ct") / n, "nr": nr, "nc": nc})
          .where(F.col("rt") > 0).where(F.col("ct") > 0))
     dof = (F.col("nr") - 1) * (F.col("nc") - 1)
     dev = F.abs(F.col("o") - F.col("e"))
@@ -97,6 +98,7 @@ def _value_counts(df: DataFrame, value: str, group: str | None) -> DataFrame:
 def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
                  group: str = "result_surprise", min_rows: int = 10) -> DataFrame:
     """Two-sided U test of ``value`` between group 1 and group 0."""
+    ship_package(processed.sparkSession)
     data = materialize(processed.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)).select(
         F.col(value).cast("double").alias("v"), F.col(group).alias("g")))
     counts = data.groupBy("v").agg(F.count_if(F.col("g") == 1).alias("c1"),
@@ -131,6 +133,7 @@ def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
 def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str = "league_code",
                    min_rows: int = 30) -> DataFrame:
     """H test of ``value`` across groups with more than ``min_rows`` rows."""
+    ship_package(processed.sparkSession)
     data = processed.where(F.col(group).isNotNull() & F.col(value).isNotNull())
     sizes = data.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     eligible = sizes.where(F.col("__n") > min_rows).select(group)
@@ -145,12 +148,12 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
                               F.sum("cg").alias("ng")))
     tot = rsum.agg(F.count(F.lit(1)).alias("k"), F.sum("ng").alias("N"),
                    F.sum(F.col("R") ** 2 / F.col("ng")).alias("s"))
-    ties = ranks.agg(F.sum(F.col("c").cast("double") ** 3 - F.col("c")).alias("t"))
+    ties = ranks.agg(F.sum(F.col("c").cast("double") ** 3 - F.col("c"))).scalar()
     nn = F.col("N").cast("double")
     h = 12.0 / (nn * (nn + 1)) * F.col("s") - 3.0 * (nn + 1)
-    h = F.try_divide(h, 1.0 - F.col("t") / (nn ** 3 - nn))
+    h = F.try_divide(h, 1.0 - ties / (nn ** 3 - nn))
     ok = F.col("k") >= 2
-    out = tot.crossJoin(ties).select(
+    out = tot.select(
         F.col("k").cast("int").alias("groups"), F.coalesce(F.col("N"), F.lit(0)).cast("long").alias("n"),
         F.when(ok, h).alias("h"), F.col("k"))
     out = out.withColumn("p", F.when(F.col("h").isNotNull(),
@@ -160,6 +163,7 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
 
 def spearman_pairs(processed: DataFrame, pairs=SPEARMAN_PAIRS, min_rows: int = 30) -> DataFrame:
     """Spearman rho and p per column pair; NULLs dropped per pair."""
+    ship_package(processed.sparkSession)
     long = processed.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
@@ -268,6 +272,7 @@ def normality_test(processed: DataFrame, value: str = "total_goals",
     that picks the final ``max_n`` sees about ``max_n`` rows even for a hot
     group; a group that falls short is redone with every row.
     """
+    ship_package(processed.sparkSession)
     g = list(group)
     data = processed.where(F.col(value).isNotNull()).select(
         *g, "match_id", F.col(value).cast("double").alias("x"),

@@ -59,8 +59,8 @@ def cup_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.cup_days(spark, data_dir)
     counts = docs.agg(F.count(F.lit(1)).alias("documents"),
                       F.count_if(~cup.readable()).alias("unreadable"))
-    kept = cup.ingest_cup(docs).agg(F.count(F.lit(1)).alias("events"))
-    return counts.crossJoin(kept)
+    kept = cup.ingest_cup(docs).agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("events", kept)
 
 
 PROCESS_CUP_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals",

@@ -125,16 +125,15 @@ def top_flagged_matches(spark: SparkSession, data_dir: str, min_flags: int = 2,
 
 def top_flagged(processed: DataFrame, min_flags: int = 2, k: int = 15) -> DataFrame:
     flagged = processed.where(F.col("total_flags") >= min_flags)
-    n = flagged.agg(F.count(F.lit(1)).alias("n_flagged"))
+    n = flagged.agg(F.count(F.lit(1))).scalar()
     top = (flagged.orderBy(F.desc("total_flags"), F.desc_nulls_last("date"), F.asc("match_id"))
            .limit(k)
            .select("match_id", "date", "home_team", "away_team", "home_goals", "away_goals",
                    "result", "season", "total_flags"))
     ranked = top.withColumn("rank", F.row_number().over(
         _window_top()).cast("int"))
-    return (ranked.crossJoin(F.broadcast(n))
-            .select("rank", "match_id", "date", "home_team", "away_team", "home_goals",
-                    "away_goals", "result", "season", "total_flags", "n_flagged"))
+    return ranked.select("rank", "match_id", "date", "home_team", "away_team", "home_goals",
+                         "away_goals", "result", "season", "total_flags", n.alias("n_flagged"))
 
 
 def _window_top():

@@ -159,8 +159,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                         if feed == "cup" else
                         [F.lit(None).cast("long").alias("stadiums"),
                          F.lit(None).cast("long").alias("countries")]))
-        teams = _teams(df).agg(F.countDistinct("team").alias("teams"))
-        out.append(base.crossJoin(teams).select(F.lit(feed).alias("feed"), "*"))
+        teams = _teams(df).agg(F.countDistinct("team")).scalar()
+        out.append(base.select(F.lit(feed).alias("feed"), "*", teams.alias("teams")))
     return out[0].unionByName(out[1])
 
 
@@ -184,10 +184,10 @@ def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.col("ht_result_changed").cast("string").alias("value")))))
         counts = long.where(F.col("value").isNotNull()).groupBy("measure", "value").agg(
             F.count(F.lit(1)).alias("matches"))
-        n = df.agg(F.count(F.lit(1)).alias("__n"))
-        parts.append(counts.crossJoin(F.broadcast(n)).select(
+        n = df.agg(F.count(F.lit(1))).scalar()
+        parts.append(counts.select(
             F.lit(feed).alias("feed"), "measure", "value", "matches",
-            (F.col("matches") * 100.0 / F.col("__n")).alias("pct")))
+            (F.col("matches") * 100.0 / n).alias("pct")))
     return parts[0].unionByName(parts[1])
 
 
@@ -293,8 +293,8 @@ def source_coverage(spark: SparkSession, data_dir: str, n: int = 5,
                     cup_first_year: int = 2015, fast: bool = True) -> DataFrame:
     """Expected season-league files and cup days with no usable landed data."""
     lseasons = season_dimension(spark, n, as_of, league_first_year)
-    codes = spark.createDataFrame([(c,) for c in EXPECTED_LEAGUES], "league_code string")
-    expected = lseasons.select("season", "season_code").crossJoin(codes)
+    expected = lseasons.select("season", "season_code", F.explode(
+        F.array(*[F.lit(c) for c in EXPECTED_LEAGUES])).alias("league_code"))
     stage_cov = tables.league_stage(spark, data_dir).select("season", "league_code").distinct()
     lines = tables.league_lines(spark, data_dir).where(F.col("line_no") >= 1)
     m = F.regexp_extract("path", r"(\d{4})/([^/]+)\.csv$", 0)

@@ -62,8 +62,8 @@ def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = scores.groupBy("run_id").agg(F.count(F.lit(1)).alias("__n"))
     counts = (scores.where(F.col("alert_level").isNotNull())
               .groupBy("run_id", "alert_level").agg(F.count(F.lit(1)).alias("matches")))
-    levels = scores.sparkSession.createDataFrame([(lvl,) for lvl in ALERT_LEVELS], "alert_level string")
-    grid = totals.crossJoin(F.broadcast(levels))
+    grid = totals.select("run_id", "__n", F.explode(F.array(*[F.lit(v) for v in ALERT_LEVELS]))
+                         .alias("alert_level"))
     return (grid.join(counts, ["run_id", "alert_level"], "left")
             .select("run_id", "alert_level",
                     F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
@@ -178,15 +178,15 @@ def format_match_rows(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 
 def listing_page(filtered: DataFrame, page: int = 0, size: int = 20) -> DataFrame:
-    total = filtered.agg(F.count(F.lit(1)).alias("total"))
+    total = filtered.agg(F.count(F.lit(1))).scalar()
     order = [F.desc_nulls_last("date"), F.asc("match_id")]
     rows = filtered.orderBy(*order).offset(size * page).limit(size)
     # Numbers the rows of one bounded page.
     rows = rows.withColumn("__r", F.row_number().over(Window.orderBy(*order)))
     rows = display_fields(rows).withColumn("position", (F.col("__r") + size * page).cast("int"))
-    return rows.crossJoin(F.broadcast(total)).select(
+    return rows.select(
         "position", "match_id", "date", "home_team", "away_team", "score_display", "result",
-        "integrity_score", "alert_level", "total")
+        "integrity_score", "alert_level", total.alias("total"))
 
 
 def match_listing(spark: SparkSession, data_dir: str, page: int = 0, leagues=None, seasons=None,
