@@ -37,8 +37,9 @@ def with_flags(df: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
     df = df.withColumns(out)
 
     if "flag_cards_anomaly" in flags and "total_cards" in cols:
-        mean = df.agg(F.avg("total_cards")).scalar()
-        sd = df.agg(F.stddev_samp("total_cards")).scalar()
+        stats = df.agg(F.struct(F.avg("total_cards").alias("m"),
+                                F.stddev_samp("total_cards").alias("s"))).scalar()
+        mean, sd = stats["m"], stats["s"]
         z = F.try_divide(F.col("total_cards") - mean, sd)
         df = df.withColumn("flag_cards_anomaly",
                            F.when(sd > 0, flag(z > t.cards_z)).otherwise(F.lit(0)))

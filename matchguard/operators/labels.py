@@ -40,8 +40,9 @@ def synthetic_labels(processed: DataFrame, thresholds: Thresholds = DEFAULT_THRE
     processed = materialize(processed.select("match_id", "total_flags", "odds_movement_abs_max",
                                              "total_goals"))
     p95 = exact_quantile(processed, "odds_movement_abs_max", t.label_movement_quantile)
-    gm = processed.agg(F.avg("total_goals")).scalar()
-    gs = processed.agg(F.stddev_samp("total_goals")).scalar()
+    stats = processed.agg(F.struct(F.avg("total_goals").alias("m"),
+                                   F.stddev_samp("total_goals").alias("s"))).scalar()
+    gm, gs = stats["m"], stats["s"]
     z = F.try_divide(F.col("total_goals") - gm, gs)
     cond = F.coalesce(F.col("total_flags") >= t.label_min_flags, F.lit(False))
     if p95 is not None:

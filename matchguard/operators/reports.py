@@ -30,8 +30,9 @@ def flag_count_distribution(processed: DataFrame) -> DataFrame:
     spark = processed.sparkSession
     counts = processed.groupBy(F.col("total_flags").cast("int").alias("total_flags")).agg(
         F.count(F.lit(1)).alias("matches"))
-    n = processed.agg(F.count(F.lit(1))).scalar()
-    n3 = processed.agg(F.count_if(F.col("total_flags") >= 3)).scalar()
+    totals = processed.agg(F.struct(F.count(F.lit(1)).alias("n"),
+                                    F.count_if(F.col("total_flags") >= 3).alias("n3"))).scalar()
+    n, n3 = totals["n"], totals["n3"]
     base = spark.range(0, 6).select(F.col("id").cast("int").alias("total_flags"))
     grid = base.join(counts.select("total_flags"), "total_flags", "full_outer")
     out = grid.join(counts, "total_flags", "left").where(F.col("total_flags").isNotNull())
