@@ -67,18 +67,41 @@ def clip_prices(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
                            .otherwise(F.col(c)) for c in cols})
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+def keep_first(df: DataFrame, keys: list[str], order: list[str],
+               unique: list[str] | None = None) -> DataFrame:
     """Keep, per key (NULLs equal), the row with the smallest ``order`` tuple.
 
-    Expressed as ``min(struct(order..., row))`` so the partial aggregate
-    removes duplicates map-side; a single hot key never lands whole in one
-    task.  ``order`` must make rows unique.
+    ``unique`` names non-null columns that identify a row (default: the last
+    ``order`` column).  Per key only ``min(struct(order..., unique...))`` is
+    aggregated -- a partial aggregate, so duplicates of a hot key collapse
+    map-side -- and the winning rows are kept by a semi-join on ``unique``,
+    a key without skew.  Columns a query does not use are pruned through it.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ordered = df.select(*keys, F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order)],
-                                        F.struct(*payload).alias("__row")).alias("__k"))
-    best = ordered.groupBy(*keys).agg(F.min("__k").alias("__k"))
-    return best.select(*keys, "__k.__row.*").select(*df.columns)
+    unique = unique or [order[-1]]
+    parts = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
+    parts += [F.col(c).alias(f"__u{i}") for i, c in enumerate(unique)]
+    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("__k"))
+    winners = best.select(*[F.col(f"__k.__u{i}").alias(c) for i, c in enumerate(unique)])
+    return df.join(winners, unique, "left_semi")
+
+
+def first_landed_rows(df: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """Landed rows that survive cleaning, values still as landed.
+
+    Applies the row filters of the cleaning (complete rows, a valid result)
+    and the first-row-per-match choice on stripped team names, without
+    rewriting any value.  Running it before wide per-row projections means
+    those projections are evaluated once, on surviving rows only.
+    """
+    valid = drop_incomplete(df).where(F.upper(strip("result")).isin("H", "A", "D"))
+    keyed = valid.withColumns({"__home": strip("home_team"), "__away": strip("away_team")})
+    kept = keep_first(keyed, ["date", "__home", "__away"], order or ["row_id"])
+    return kept.drop("__home", "__away")
+
+
+def clean_values(df: DataFrame) -> DataFrame:
+    """The value rewrites of cleaning: stripped names, normalized result, goals, prices."""
+    return clip_prices(coerce_goals(normalize_teams_results(df)))
 
 
 def clean_league_rows(df: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -151,7 +151,7 @@ def flatten_events(evs: DataFrame, strict_cards: bool = False) -> DataFrame:
 def cup_event_fields(docs: DataFrame, strict_cards: bool = False) -> DataFrame:
     """Flat rows, one per (document, event id); the first feed position wins."""
     flat = flatten_events(events(docs), strict_cards)
-    return keep_first(flat, ["doc_id", "match_id_espn"], ["pos"])
+    return keep_first(flat, ["doc_id", "match_id_espn"], ["pos"], unique=["doc_id", "pos"])
 
 
 def with_cup_features(df: DataFrame) -> DataFrame:
@@ -183,7 +183,8 @@ def ingest_cup(docs: DataFrame, tournament: str = "Continental Cup",
     kept through its later finished copy.
     """
     rows = cup_event_fields(docs, strict_cards)
-    first = keep_first(rows, ["match_id_espn"], ["day", "fetched_at", "doc_id", "pos"])
+    first = keep_first(rows, ["match_id_espn"], ["day", "fetched_at", "doc_id", "pos"],
+                       unique=["doc_id", "pos"])
     return with_cup_features(first).withColumn("tournament", F.lit(tournament))
 
 

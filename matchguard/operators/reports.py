@@ -27,19 +27,21 @@ def flag_summary(processed: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:
 
 
 def flag_count_distribution(processed: DataFrame) -> DataFrame:
+    """Matches per flag total (0-5 always listed) with shares; one pass over the input."""
     spark = processed.sparkSession
     counts = processed.groupBy(F.col("total_flags").cast("int").alias("total_flags")).agg(
         F.count(F.lit(1)).alias("matches"))
-    totals = processed.agg(F.struct(F.count(F.lit(1)).alias("n"),
-                                    F.count_if(F.col("total_flags") >= 3).alias("n3"))).scalar()
-    n, n3 = totals["n"], totals["n3"]
-    base = spark.range(0, 6).select(F.col("id").cast("int").alias("total_flags"))
-    grid = base.join(counts.select("total_flags"), "total_flags", "full_outer")
-    out = grid.join(counts, "total_flags", "left").where(F.col("total_flags").isNotNull())
-    return out.select("total_flags",
-                      F.coalesce(F.col("matches"), F.lit(0)).cast("long").alias("matches"),
-                      F.try_divide(F.coalesce(F.col("matches"), F.lit(0)) * 100.0, n).alias("pct"),
-                      F.try_divide(n3 * 100.0, n).alias("pct_3_or_more"))
+    base = spark.range(0, 6).select(F.col("id").cast("int").alias("total_flags"),
+                                    F.lit(0).cast("long").alias("matches"))
+    grid = counts.unionByName(base).groupBy("total_flags").agg(F.sum("matches").alias("matches"))
+    # The grid has one row per flag total: a handful of rows in one window.
+    everything = Window.partitionBy()
+    n = F.sum("matches").over(everything)
+    n3 = F.sum(F.when(F.col("total_flags") >= 3, F.col("matches")).otherwise(0)).over(everything)
+    return grid.where(F.col("total_flags").isNotNull()).select(
+        "total_flags", F.col("matches").cast("long").alias("matches"),
+        F.try_divide(F.col("matches") * 100.0, n).alias("pct"),
+        F.try_divide(n3 * 100.0, n).alias("pct_3_or_more"))
 
 
 def flags_by_league(processed: DataFrame) -> DataFrame:

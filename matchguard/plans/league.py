@@ -34,9 +34,13 @@ def process_league(stage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     added and the flags raised.  ``order`` picks the first row of a match
     (default ``row_id``); ``match_id`` is ``row_id``.
     """
-    df = odds.with_odds_features(stage)
+    # Rows are filtered and deduplicated first, on landed values; features are
+    # then computed once per surviving row, still from landed values, and the
+    # value rewrites of cleaning come last (so negative movements are floored).
+    df = cleaning.first_landed_rows(stage, order)
+    df = odds.with_odds_features(df)
     df = match.with_match_features(df)
-    df = cleaning.clean_league_rows(df, order)
+    df = cleaning.clean_values(df)
     df = df.withColumns({"match_id": F.col("row_id"), "league_name": league_name()})
     df = form.with_team_form(df, "date")
     return flags.with_flags(df, thresholds)

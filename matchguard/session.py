@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "matchguard", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs rely on.
 
     UTC session time zone (all timestamps are UTC instants), adaptive query
@@ -30,6 +31,8 @@ def build_session(app: str = "matchguard", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
