@@ -16,7 +16,14 @@ from matchguard.functions.columns import flag
 
 
 def with_flags(df: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
-               flags: tuple[str, ...] = FLAG_COLUMNS) -> DataFrame:
+               flags: tuple[str, ...] = FLAG_COLUMNS,
+               stats_source: DataFrame | None = None) -> DataFrame:
+    """Add the flags and their total.
+
+    ``stats_source`` holds the same rows as ``df`` before columns that the
+    card statistics do not need were added (for example before the form
+    join), so the one-row statistics subquery does not replay that work.
+    """
     cols = set(df.columns)
     t = thresholds
     out = {}
@@ -37,7 +44,8 @@ def with_flags(df: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
     df = df.withColumns(out)
 
     if "flag_cards_anomaly" in flags and "total_cards" in cols:
-        stats = df.agg(F.struct(F.avg("total_cards").alias("m"),
+        stats = (stats_source if stats_source is not None else df).agg(F.struct(
+                                F.avg("total_cards").alias("m"),
                                 F.stddev_samp("total_cards").alias("s"))).scalar()
         mean, sd = stats["m"], stats["s"]
         z = F.try_divide(F.col("total_cards") - mean, sd)

@@ -134,7 +134,8 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
                    min_rows: int = 30) -> DataFrame:
     """H test of ``value`` across groups with more than ``min_rows`` rows."""
     ship_package(processed.sparkSession)
-    data = processed.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    data = materialize(processed.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+                       .select(group, value))
     sizes = data.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     eligible = sizes.where(F.col("__n") > min_rows).select(group)
     data = data.join(F.broadcast(eligible), group, "left_semi").select(
@@ -164,6 +165,7 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
 def spearman_pairs(processed: DataFrame, pairs=SPEARMAN_PAIRS, min_rows: int = 30) -> DataFrame:
     """Spearman rho and p per column pair; NULLs dropped per pair."""
     ship_package(processed.sparkSession)
+    processed = materialize(processed.select(*{c for pair in pairs for c in pair}))
     long = processed.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
@@ -274,10 +276,10 @@ def normality_test(processed: DataFrame, value: str = "total_goals",
     """
     ship_package(processed.sparkSession)
     g = list(group)
-    data = processed.where(F.col(value).isNotNull()).select(
+    data = materialize(processed.where(F.col(value).isNotNull()).select(
         *g, "match_id", F.col(value).cast("double").alias("x"),
         (F.pmod(F.xxhash64(F.lit(seed), F.col("match_id").cast("string")), F.lit(1 << 52))
-         .cast("double") / float(1 << 52)).alias("u"))
+         .cast("double") / float(1 << 52)).alias("u")))
     sizes = data.groupBy(*g).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 3)
     keep_p = F.least(F.lit(1.0), (max_n + 10 * max_n ** 0.5 + 100) / F.col("n"))
     cand = data.join(F.broadcast(sizes.withColumn("kp", keep_p)), g).where(F.col("u") < F.col("kp"))

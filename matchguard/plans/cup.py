@@ -21,8 +21,8 @@ def process_cup_rows(cup_matches: DataFrame, thresholds: Thresholds = DEFAULT_TH
     df = cleaning.drop_incomplete(df)
     df = cleaning.normalize_teams_results(df)
     df = cleaning.keep_first(df, ["date", "home_team", "away_team"], ["date", "match_id"])
-    df = form.with_team_form(df, "date")
-    return flags.with_flags(df, thresholds, CUP_FLAG_COLUMNS)
+    formed = form.with_team_form(df, "date")
+    return flags.with_flags(formed, thresholds, CUP_FLAG_COLUMNS, stats_source=df)
 
 
 def cup_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import DEFAULT_THRESHOLDS, FLAG_COLUMNS, LEAGUE_NAMES, Thresholds
 from matchguard.operators import cleaning, flags, form, match, odds
-from matchguard.session import fresh_path
+from matchguard.session import fresh_path, materialize
 from matchguard.sources import tables
 
 
@@ -42,8 +42,9 @@ def process_league(stage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     df = match.with_match_features(df)
     df = cleaning.clean_values(df)
     df = df.withColumns({"match_id": F.col("row_id"), "league_name": league_name()})
-    df = form.with_team_form(df, "date")
-    return flags.with_flags(df, thresholds)
+    formed = form.with_team_form(df, "date")
+    # Card statistics come from the cleaned rows, before the form join.
+    return flags.with_flags(formed, thresholds, stats_source=df)
 
 
 def processed_league(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +124,15 @@ def top_flagged_matches(spark: SparkSession, data_dir: str, min_flags: int = 2,
     The count is a global one-row aggregate; the top 15 is a bounded top-k
     (``TakeOrderedAndProject``), so no full sort of the flagged rows.
     """
-    processed = processed_league(spark, data_dir)
+    processed = materialize(processed_league(spark, data_dir).where(
+        F.col("total_flags") >= min_flags).select(*TOP_FLAGGED_COLUMNS))
     return top_flagged(processed, min_flags, k)
 
 
+TOP_FLAGGED_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals",
+                       "result", "season", "total_flags")
+
+
 def top_flagged(processed: DataFrame, min_flags: int = 2, k: int = 15) -> DataFrame:
     flagged = processed.where(F.col("total_flags") >= min_flags)
     n = flagged.agg(F.count(F.lit(1))).scalar()

@@ -128,7 +128,9 @@ def movement_quantiles_approx(spark: SparkSession, data_dir: str,
 
 def team_season_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and season: record, goals, averages, last five and closing streaks."""
-    return season_form(processed_league(spark, data_dir))
+    processed = materialize(processed_league(spark, data_dir).select(
+        "match_id", "date", "season", "home_team", "away_team", "home_goals", "away_goals", "result"))
+    return season_form(processed)
 
 
 # ---------------------------------------------------------------------------
@@ -388,7 +390,7 @@ def grouped_histogram(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 def _scored_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = scoring.latest_deliveries(tables.score_batches(spark, data_dir))
-    lab = labels.synthetic_labels(processed_league(spark, data_dir))
+    lab = materialize(labels.synthetic_labels(processed_league(spark, data_dir)))
     j = kept.join(lab.withColumnRenamed("match_id", "row_id"), "row_id", "inner")
     return j.select("run_id", "label", F.inline(F.array(
         F.struct(F.lit("rf").alias("model"), F.col("rf_proba").alias("proba")),
@@ -413,7 +415,7 @@ def auc_table(scored: DataFrame, group: list[str]) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of each run's forest and logistic probabilities against the labels."""
-    return auc_table(_scored_with_labels(spark, data_dir), ["run_id", "model"])
+    return auc_table(materialize(_scored_with_labels(spark, data_dir)), ["run_id", "model"])
 
 
 def confusion_metrics(scored: DataFrame, group: list[str], threshold: float = 0.5) -> DataFrame:
