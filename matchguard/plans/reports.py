@@ -202,8 +202,9 @@ def team_universe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bins behind the charts: cup goals, cards, possession; league home price."""
-    c = processed_cup(spark, data_dir)
-    lg = processed_league(spark, data_dir)
+    c = materialize(processed_cup(spark, data_dir).select("total_goals", "total_cards",
+                                                          "home_possession"))
+    lg = processed_league(spark, data_dir).select("avg_odds_home")
     parts = [
         fixed_edge_histogram(c, "total_goals", [float(i) for i in range(12)])
         .select(F.lit("cup_total_goals").alias("measure"), "*"),
