@@ -26,7 +26,7 @@ def alert_level(raw: Column, t: Thresholds = DEFAULT_THRESHOLDS) -> Column:
             .otherwise(ALERT_LEVELS[3]))
 
 
-def normalized_anomaly(decision: str = "iso_decision", group: tuple[str, ...] = ()) -> tuple:
+def normalized_anomaly(decision: str = "iso_decision"):
     """Expressions for ``1 - (d - min) / (max - min + 1e-8)`` over a batch."""
     mn, mx = F.col("__dmin"), F.col("__dmax")
     return 1.0 - (F.col(decision) - mn) / (mx - mn + 1e-8)

@@ -90,10 +90,6 @@ def _one_row(res: DataFrame, empty: DataFrame) -> DataFrame:
     return marked.orderBy("__k").limit(1).drop("__k")
 
 
-def _value_counts(df: DataFrame, value: str, group: str | None) -> DataFrame:
-    keys = [value] + ([group] if group else [])
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
-
 
 def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
                  group: str = "result_surprise", min_rows: int = 10) -> DataFrame:
