@@ -240,3 +240,32 @@ SELECT run_id, model, count(*) AS rows, sum(label)::BIGINT AS positives,
   ELSE 0.0 END AS auc
 FROM rk GROUP BY run_id, model
 """
+
+_LABELED = ROC_AUC_SQL[:ROC_AUC_SQL.index("rk AS (")].rstrip().rstrip(",")
+
+CLASSIFICATION_METRICS_SQL = f"""
+{_LABELED},
+c AS (
+  SELECT run_id, model,
+    count(*) FILTER (WHERE proba > 0.5 AND label = 1) AS tp,
+    count(*) FILTER (WHERE proba > 0.5 AND label = 0) AS fp,
+    count(*) FILTER (WHERE proba <= 0.5 AND label = 1) AS fn,
+    count(*) FILTER (WHERE proba <= 0.5 AND label = 0) AS tn
+  FROM s GROUP BY run_id, model
+), m AS (
+  SELECT *,
+    CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p1,
+    CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r1,
+    CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END AS p0,
+    CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END AS r0
+  FROM c
+), f AS (
+  SELECT *, CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END AS f1,
+            CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END AS f0
+  FROM m
+)
+SELECT run_id, model, tp, fp, fn, tn, p1 AS precision, r1 AS recall, f1,
+  (tp + tn) / (tp + fp + fn + tn) AS accuracy, (f1 + f0) / 2 AS macro_f1,
+  (f1 * (tp + fn) + f0 * (tn + fp)) / (tp + fp + fn + tn) AS weighted_f1
+FROM f
+"""
