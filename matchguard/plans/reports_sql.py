@@ -269,3 +269,55 @@ SELECT run_id, model, tp, fp, fn, tn, p1 AS precision, r1 AS recall, f1,
   (f1 * (tp + fn) + f0 * (tn + fp)) / (tp + fp + fn + tn) AS weighted_f1
 FROM f
 """
+
+
+def _equal_width_sql(values: str, n: int, measure: str) -> str:
+    """Equal-width bins over ``values`` (a relation with column ``x``), empty bins included."""
+    return f"""
+    SELECT '{measure}' AS measure, b.bin::INTEGER AS bin,
+      r.lo + (b.bin - 1) * ((r.hi - r.lo) / {n}) AS lower,
+      CASE WHEN b.bin = {n} THEN r.hi ELSE r.lo + b.bin * ((r.hi - r.lo) / {n}) END AS upper,
+      count(v.x)::BIGINT AS matches
+    FROM (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+                 CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi,
+                 count(*) AS n FROM {values}) r
+    CROSS JOIN (SELECT range AS bin FROM range(1, {n} + 1)) b
+    LEFT JOIN {values} v
+      ON least(floor((v.x - r.lo) / (r.hi - r.lo) * {n}) + 1, {n}) = b.bin
+    WHERE r.n > 0
+    GROUP BY b.bin, r.lo, r.hi"""
+
+
+def _fixed_edges_sql(values: str, top: int, measure: str) -> str:
+    """Unit bins on edges 0..top; values outside are dropped; the last bin is closed."""
+    return f"""
+    SELECT '{measure}' AS measure, b.bin::INTEGER AS bin, (b.bin - 1)::DOUBLE AS lower,
+      b.bin::DOUBLE AS upper, count(v.x)::BIGINT AS matches
+    FROM (SELECT range AS bin FROM range(1, {top} + 1)) b
+    CROSS JOIN (SELECT count(*) AS n FROM {values} WHERE x BETWEEN 0 AND {top}) r
+    LEFT JOIN {values} v ON v.x BETWEEN 0 AND {top}
+      AND least((SELECT count(*) FROM range(0, {top} + 1) e WHERE e.range <= v.x), {top}) = b.bin
+    WHERE r.n > 0
+    GROUP BY b.bin"""
+
+
+WINSORIZED_HISTOGRAM_SQL = f"""
+WITH {_P},
+raw AS (SELECT odds_movement_abs_max AS x FROM p WHERE odds_movement_abs_max IS NOT NULL),
+cap AS (SELECT quantile_cont(x, 0.99) AS c FROM raw),
+capped AS (SELECT least(x, (SELECT c FROM cap)) AS x FROM raw),
+h AS ({_equal_width_sql("capped", 50, "m")})
+SELECT bin, lower, upper, matches, (SELECT c FROM cap) AS cap FROM h
+"""
+
+HISTOGRAM_SQL = f"""
+WITH {_P}, {_C},
+goals AS (SELECT total_goals::DOUBLE AS x FROM c WHERE total_goals IS NOT NULL),
+cards AS (SELECT total_cards::DOUBLE AS x FROM c WHERE total_cards IS NOT NULL),
+poss AS (SELECT home_possession::DOUBLE AS x FROM c WHERE home_possession IS NOT NULL),
+price AS (SELECT avg_odds_home AS x FROM p WHERE avg_odds_home IS NOT NULL)
+{_fixed_edges_sql("goals", 11, "cup_total_goals")}
+UNION ALL {_fixed_edges_sql("cards", 14, "cup_total_cards")}
+UNION ALL {_equal_width_sql("poss", 20, "cup_home_possession")}
+UNION ALL {_equal_width_sql("price", 50, "league_avg_odds_home")}
+"""
