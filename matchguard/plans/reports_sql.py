@@ -321,3 +321,63 @@ UNION ALL {_fixed_edges_sql("cards", 14, "cup_total_cards")}
 UNION ALL {_equal_width_sql("poss", 20, "cup_home_possession")}
 UNION ALL {_equal_width_sql("price", 50, "league_avg_odds_home")}
 """
+
+
+GROUPED_HISTOGRAM_SQL = f"""
+WITH {_P}, {_ONE},
+v AS (SELECT result_surprise::VARCHAR AS grp, avg_odds_home AS x FROM p
+      WHERE result_surprise IS NOT NULL AND avg_odds_home IS NOT NULL),
+r AS (SELECT grp, CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM v GROUP BY grp),
+odds AS (
+  SELECT 'odds_by_surprise' AS chart, r.grp, b.bin::INTEGER AS bin,
+    r.lo + (b.bin - 1) * ((r.hi - r.lo) / 40) AS lower,
+    CASE WHEN b.bin = 40 THEN r.hi ELSE r.lo + b.bin * ((r.hi - r.lo) / 40) END AS upper,
+    count(v.x)::BIGINT AS matches
+  FROM r CROSS JOIN (SELECT range AS bin FROM range(1, 41)) b
+  LEFT JOIN v ON v.grp = r.grp AND least(floor((v.x - r.lo) / (r.hi - r.lo) * 40) + 1, 40) = b.bin
+  GROUP BY r.grp, b.bin, r.lo, r.hi
+),
+sv AS (SELECT alert_level AS grp, integrity_score AS x FROM one
+       WHERE integrity_score IS NOT NULL AND alert_level IS NOT NULL AND integrity_score BETWEEN 0 AND 100),
+score AS (
+  SELECT 'score_by_level' AS chart, g.grp, b.bin::INTEGER AS bin, (b.bin - 1) * 5.0 AS lower,
+    b.bin * 5.0 AS upper, count(sv.x)::BIGINT AS matches
+  FROM (SELECT DISTINCT grp FROM sv) g CROSS JOIN (SELECT range AS bin FROM range(1, 21)) b
+  LEFT JOIN sv ON sv.grp = g.grp AND least(floor(sv.x / 5) + 1, 20) = b.bin
+  GROUP BY g.grp, b.bin
+)
+SELECT * FROM odds UNION ALL SELECT * FROM score
+"""
+
+SOURCE_COVERAGE_SQL = r"""
+WITH ls AS (SELECT range AS y FROM range(2021, 2026)),
+cs AS (SELECT range AS y FROM range(2021, 2026)),
+expected AS (
+  SELECT y::VARCHAR || '-' || (y + 1)::VARCHAR AS season,
+         right(y::VARCHAR, 2) || right((y + 1)::VARCHAR, 2) AS code, c AS league_code
+  FROM ls CROSS JOIN (SELECT unnest(['SP1', 'D1', 'I1', 'F1', 'N1', 'B1', 'P1', 'T1', 'G1', 'E0']) AS c)
+),
+stage AS (SELECT DISTINCT season, league_code FROM league_matches),
+landed AS (
+  SELECT DISTINCT regexp_extract(path, '(\d{4})/[^/]+\.csv$', 1) AS code,
+         regexp_extract(path, '\d{4}/([^/]+)\.csv$', 1) AS league_code
+  FROM league_lines WHERE line_no >= 1 AND regexp_matches(path, '\d{4}/[^/]+\.csv$')
+),
+league_gaps AS (
+  SELECT 'league' AS feed, e.season, e.league_code, NULL::DATE AS day FROM expected e
+  WHERE NOT EXISTS (SELECT 1 FROM stage s WHERE s.season = e.season AND s.league_code = e.league_code)
+    AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.code = e.code AND l.league_code = e.league_code)
+),
+days AS (
+  SELECT y::VARCHAR || '-' || (y + 1)::VARCHAR AS season,
+         unnest(generate_series(make_date(y, 9, 1), least(make_date(y + 1, 6, 1), DATE '2026-01-04'),
+                                INTERVAL 1 DAY))::DATE AS day
+  FROM cs WHERE make_date(y, 9, 1) <= least(make_date(y + 1, 6, 1), DATE '2026-01-04')
+),
+covered AS (SELECT DISTINCT day FROM cup_days WHERE json_valid(payload))
+SELECT * FROM league_gaps
+UNION ALL
+SELECT 'cup', d.season, NULL, d.day FROM days d
+WHERE isodow(d.day) <= 4 AND d.day NOT IN (SELECT day FROM covered)
+"""
