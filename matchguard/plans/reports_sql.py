@@ -381,3 +381,27 @@ UNION ALL
 SELECT 'cup', d.season, NULL, d.day FROM days d
 WHERE isodow(d.day) <= 4 AND d.day NOT IN (SELECT day FROM covered)
 """
+
+
+MATCH_DETAIL_SQL = f"""
+WITH {_P}, {_ONE},
+picks AS (SELECT DISTINCT date, home_team, away_team FROM one),
+ss AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, home_team, away_team
+                                                   ORDER BY match_id) AS rk FROM one) WHERE rk = 1),
+fs AS (
+  SELECT * FROM (
+    SELECT p.match_id, p.date, p.home_team, p.away_team, m.ht_result, p.odds_movement_abs_max,
+      p.total_goals, p.total_cards, p.result_surprise, p.ht_result_changed, p.total_flags,
+      m.home_shots, m.away_shots, m.home_corners, m.away_corners, m.home_yellow_cards,
+      m.away_yellow_cards, m.home_red_cards, m.away_red_cards, p.home_win_streak, p.away_loss_streak,
+      row_number() OVER (PARTITION BY p.date, p.home_team, p.away_team ORDER BY p.match_id) AS rk
+    FROM p JOIN league_matches m ON m.row_id = p.match_id) WHERE rk = 1)
+SELECT k.date, k.home_team, k.away_team, ss.iso_score, ss.rf_score, ss.lr_score, ss.result,
+  ss.home_goals, ss.away_goals, fs.ht_result, fs.odds_movement_abs_max, fs.total_goals,
+  fs.total_cards, fs.result_surprise, fs.ht_result_changed, fs.total_flags, fs.home_shots,
+  fs.away_shots, fs.home_corners, fs.away_corners, fs.home_yellow_cards, fs.away_yellow_cards,
+  fs.home_red_cards, fs.away_red_cards, fs.home_win_streak, fs.away_loss_streak
+FROM picks k
+LEFT JOIN ss ON ss.date = k.date AND ss.home_team = k.home_team AND ss.away_team = k.away_team
+LEFT JOIN fs ON fs.date = k.date AND fs.home_team = k.home_team AND fs.away_team = k.away_team
+"""
