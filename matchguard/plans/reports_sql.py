@@ -405,3 +405,20 @@ FROM picks k
 LEFT JOIN ss ON ss.date = k.date AND ss.home_team = k.home_team AND ss.away_team = k.away_team
 LEFT JOIN fs ON fs.date = k.date AND fs.home_team = k.home_team AND fs.away_team = k.away_team
 """
+
+
+# One row per kept match and bookmaker with an opening price (prices floored at 0).
+RELATIONAL_TABLES_SQL = rf"""
+WITH {_P}
+SELECT p.match_id, 'b365' AS bookmaker, CASE WHEN m.b365_home < 0 THEN 0 ELSE m.b365_home END AS home_win_odds, CASE WHEN m.b365_draw < 0 THEN 0 ELSE m.b365_draw END AS draw_odds, CASE WHEN m.b365_away < 0 THEN 0 ELSE m.b365_away END AS away_win_odds, TRY_CAST(regexp_replace(m.b365_over25, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') AS DOUBLE) AS over25_odds, TRY_CAST(regexp_replace(m.b365_under25, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') AS DOUBLE) AS under25_odds, NULL::DOUBLE AS home_win_close, NULL::DOUBLE AS draw_close, NULL::DOUBLE AS away_win_close, NULL::DOUBLE AS odds_movement_home, NULL::DOUBLE AS odds_movement_draw, NULL::DOUBLE AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.b365_home IS NOT NULL OR m.b365_draw IS NOT NULL OR m.b365_away IS NOT NULL
+UNION ALL
+SELECT p.match_id, 'bw' AS bookmaker, CASE WHEN m.bw_home < 0 THEN 0 ELSE m.bw_home END AS home_win_odds, CASE WHEN m.bw_draw < 0 THEN 0 ELSE m.bw_draw END AS draw_odds, CASE WHEN m.bw_away < 0 THEN 0 ELSE m.bw_away END AS away_win_odds, NULL::DOUBLE AS over25_odds, NULL::DOUBLE AS under25_odds, NULL::DOUBLE AS home_win_close, NULL::DOUBLE AS draw_close, NULL::DOUBLE AS away_win_close, NULL::DOUBLE AS odds_movement_home, NULL::DOUBLE AS odds_movement_draw, NULL::DOUBLE AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.bw_home IS NOT NULL OR m.bw_draw IS NOT NULL OR m.bw_away IS NOT NULL
+UNION ALL
+SELECT p.match_id, 'iw' AS bookmaker, CASE WHEN m.iw_home < 0 THEN 0 ELSE m.iw_home END AS home_win_odds, CASE WHEN m.iw_draw < 0 THEN 0 ELSE m.iw_draw END AS draw_odds, CASE WHEN m.iw_away < 0 THEN 0 ELSE m.iw_away END AS away_win_odds, NULL::DOUBLE AS over25_odds, NULL::DOUBLE AS under25_odds, NULL::DOUBLE AS home_win_close, NULL::DOUBLE AS draw_close, NULL::DOUBLE AS away_win_close, NULL::DOUBLE AS odds_movement_home, NULL::DOUBLE AS odds_movement_draw, NULL::DOUBLE AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.iw_home IS NOT NULL OR m.iw_draw IS NOT NULL OR m.iw_away IS NOT NULL
+UNION ALL
+SELECT p.match_id, 'ps' AS bookmaker, CASE WHEN m.ps_home < 0 THEN 0 ELSE m.ps_home END AS home_win_odds, CASE WHEN m.ps_draw < 0 THEN 0 ELSE m.ps_draw END AS draw_odds, CASE WHEN m.ps_away < 0 THEN 0 ELSE m.ps_away END AS away_win_odds, NULL::DOUBLE AS over25_odds, NULL::DOUBLE AS under25_odds, CASE WHEN m.ps_close_home < 0 THEN 0 ELSE m.ps_close_home END AS home_win_close, CASE WHEN m.ps_close_draw < 0 THEN 0 ELSE m.ps_close_draw END AS draw_close, CASE WHEN m.ps_close_away < 0 THEN 0 ELSE m.ps_close_away END AS away_win_close, p.odds_movement_home AS odds_movement_home, p.odds_movement_draw AS odds_movement_draw, p.odds_movement_away AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.ps_home IS NOT NULL OR m.ps_draw IS NOT NULL OR m.ps_away IS NOT NULL
+UNION ALL
+SELECT p.match_id, 'wh' AS bookmaker, CASE WHEN m.wh_home < 0 THEN 0 ELSE m.wh_home END AS home_win_odds, CASE WHEN m.wh_draw < 0 THEN 0 ELSE m.wh_draw END AS draw_odds, CASE WHEN m.wh_away < 0 THEN 0 ELSE m.wh_away END AS away_win_odds, NULL::DOUBLE AS over25_odds, NULL::DOUBLE AS under25_odds, NULL::DOUBLE AS home_win_close, NULL::DOUBLE AS draw_close, NULL::DOUBLE AS away_win_close, NULL::DOUBLE AS odds_movement_home, NULL::DOUBLE AS odds_movement_draw, NULL::DOUBLE AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.wh_home IS NOT NULL OR m.wh_draw IS NOT NULL OR m.wh_away IS NOT NULL
+UNION ALL
+SELECT p.match_id, 'vc' AS bookmaker, CASE WHEN m.vc_home < 0 THEN 0 ELSE m.vc_home END AS home_win_odds, CASE WHEN m.vc_draw < 0 THEN 0 ELSE m.vc_draw END AS draw_odds, CASE WHEN m.vc_away < 0 THEN 0 ELSE m.vc_away END AS away_win_odds, NULL::DOUBLE AS over25_odds, NULL::DOUBLE AS under25_odds, NULL::DOUBLE AS home_win_close, NULL::DOUBLE AS draw_close, NULL::DOUBLE AS away_win_close, NULL::DOUBLE AS odds_movement_home, NULL::DOUBLE AS odds_movement_draw, NULL::DOUBLE AS odds_movement_away FROM p JOIN league_matches m ON m.row_id = p.match_id WHERE m.vc_home IS NOT NULL OR m.vc_draw IS NOT NULL OR m.vc_away IS NOT NULL
+"""
