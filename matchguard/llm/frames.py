@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from matchguard.session import materialize, ship_package
 
-#: Largest side that is broadcast, in rows of a few longs; a larger one is joined by shuffle.
-BROADCAST_ROWS = 2_000_000
+#: Largest side that is broadcast, in numbers or hashes it holds; a larger one is joined by shuffle.
+BROADCAST_CELLS = 6_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,10 +25,15 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     return df.mapInArrow(function, schema)
 
 
-def small(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcast if a count of the stored rows allows it."""
+def small(df: DataFrame, arrays: tuple[str, ...] = ()) -> DataFrame:
+    """``df``, of numbers and the given arrays of numbers, marked for broadcast if it is small.
+
+    It is stored first, then its cells are counted.
+    """
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    cells = sum((F.size(a) for a in arrays), F.lit(len(df.columns)))
+    total = df.agg(F.sum(cells)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_CELLS else df
 
 
 def fold(id_column: str, modulus: int) -> Column:

@@ -232,11 +232,11 @@ def keep_one(docs: DataFrame) -> DataFrame:
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("first")
     winners = frames.small(near_duplicates(docs).where("group_id is not null").groupBy("group_id").agg(first)
-                           .select(F.col("first.doc_id").alias("_id"), F.col("first.text_id").alias("_text")))
+                           .select(F.col("first.doc_id").alias("winner_id"), F.col("first.text_id").alias("winner_text")))
     text = F.coalesce("text", F.lit(""))
     has_words = text.rlike("[^ \\t-\\r]")
     chosen = docs.where(has_words).join(
-        winners, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_text")), "left_semi")
+        winners, docs["doc_id"].eqNullSafe(winners["winner_id"]) & (F.xxhash64(text) == winners["winner_text"]), "left_semi")
     return chosen.dropDuplicates(["doc_id", "text"]).unionByName(docs.where(~has_words))
 
 
