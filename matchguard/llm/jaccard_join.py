@@ -33,7 +33,7 @@ from matchguard.session import materialize
 SIMILARITY = (75, 100)
 GROUPS, PARTS = 11, 3
 SKETCH = 64            # min-wise hashes per class; the first GROUPS * PARTS make signatures
-SKETCH_AGREE = 28      # agreeing bytes that candidates need; a linked pair has 48 on average
+SKETCH_AGREE = 29      # of the hashes' low four bits that candidates share; a linked pair has 49 on average
 SIGNATURE_ROWS = 1 << 17
 GROUP_SHINGLES = 1 << 23
 
@@ -75,7 +75,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     classes[at] = np.bitwise_xor.reduce(words.mix(s + np.uint64(len(s))))
         signatures = pa.array(_signatures(sketches).view(np.int64).ravel())
         offsets = np.arange(0, len(signatures) + 1, GROUPS * PARTS, dtype=np.int32)
-        sketch = np.ascontiguousarray(sketches.astype(np.uint8))
+        low = (sketches & np.uint64(15)).astype(np.uint8)
+        sketch = low[:, 0::2] | low[:, 1::2] << 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_id"), pa.array(sizes), pa.array(classes.view(np.int64)),
              pa.ListArray.from_arrays(offsets, signatures), pa.array([row.tobytes() for row in sketch], pa.binary())],
@@ -115,7 +116,8 @@ def _edges(a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[pa.RecordBatch]
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in frames.whole_groups(batches, ["signature", "block"]):
         key, block, ids, sizes = (part[c].to_numpy() for c in ("signature", "block", "class", "n_shingles"))
-        sketch = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)
+        packed = np.frombuffer(b"".join(part["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH // 2)
+        sketch = np.concatenate([packed & 15, packed >> 4], axis=1)
         edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (block[1:] != block[:-1]), [True]]))
         length = np.diff(edge)
         pair = edge[:-1][length == 2]
