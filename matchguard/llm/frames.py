@@ -15,13 +15,21 @@ from matchguard.session import materialize, ship_package
 BROADCAST_CELLS = 6_000_000
 
 
+#: Bytes of a batch that tasks exchange with Python; texts differ too much in length to count rows.
+BATCH_BYTES = 4 << 20
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
-    """``mapInArrow`` with this package shipped to the executors."""
+    """``mapInArrow`` with this package shipped to the executors.
+
+    Bounds the session's Arrow batches, as several whole texts are held at once.
+    """
     ship_package(df.sparkSession)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return df.mapInArrow(function, schema)
 
 

@@ -35,7 +35,7 @@ GROUPS, PARTS = 11, 3
 SKETCH = 64            # min-wise hashes per class; the first GROUPS * PARTS make signatures
 SKETCH_AGREE = 29      # of the hashes' low four bits that candidates share; a linked pair has 49 on average
 SIGNATURE_ROWS = 1 << 17
-GROUP_SHINGLES = 1 << 23
+GROUP_SHINGLES = 1 << 21
 
 _SEEDS = words.mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 

@@ -134,14 +134,15 @@ def identify(docs: DataFrame) -> DataFrame:
                 rows = slice(block.first, block.first + block.rows)
                 best[rows], share[rows] = _mixtures(model, block)
             best, share = np.where(readable, best, len(langs)), np.where(readable, share, 0)
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("held_out"), pa.array(names[best], pa.string()),
-                                              pa.array(np.clip(share, 0, 1))], ["row", *added])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("text"), batch.column("held_out"), pa.array(names[best], pa.string()),
+                                              pa.array(np.clip(share, 0, 1))], ["row", "text", *added])
 
-    rows = docs.select(F.struct(*(c for c in docs.columns if c not in added)).alias("row"), "text", held_out.alias("held_out"),
+    others = [c for c in docs.columns if c not in ("doc_id", "text", *added)]
+    rows = docs.select(F.struct("doc_id", *others).alias("row"), "text", held_out.alias("held_out"),
                        F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False)).alias("readable"))
     found = frames.map_batches(rows, predict, f"row {rows.schema['row'].dataType.simpleString()},"
-                                              " held_out boolean, lang_pred string, score double")
-    return found.select("row.*", *added)
+                                              " text string, held_out boolean, lang_pred string, score double")
+    return found.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
 
 
 def identified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
