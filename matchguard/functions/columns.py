@@ -73,13 +73,6 @@ def null_sum(cols: list[Column]) -> Column:
     return total
 
 
-def zero_sum(cols: list[Column]) -> Column:
-    """Sum where a NULL part counts as 0."""
-    total = F.coalesce(cols[0], F.lit(0))
-    for c in cols[1:]:
-        total = total + F.coalesce(c, F.lit(0))
-    return total
-
 
 def round_half_even(col: Column, digits: int = 2) -> Column:
     """Round half to even on the scaled binary value (as NumPy's ``round``).

@@ -52,32 +52,19 @@ def column_order_statistics(df: DataFrame, wanted: dict[str, list[int]] | None =
     if not tasks:
         return counts, {}
 
-    eps = 3.0 / accuracy
-    probes: dict[str, list[float]] = {}
-    for c, r in tasks:
-        q = (r - 1) / max(counts[c] - 1, 1)
-        probes.setdefault(c, []).extend([max(0.0, q - eps), min(1.0, q + eps)])
-    prow = df.agg(*[F.percentile_approx(vals[c], probes[c], accuracy).alias(f"b{i}")
-                    for i, c in enumerate(probes)]).first()
-    brackets = {}
-    seen: dict[str, int] = {}
-    for c, r in tasks:
-        k = seen.get(c, 0)
-        b = prow[f"b{list(probes).index(c)}"]
-        brackets[(c, r)] = (b[2 * k], b[2 * k + 1])
-        seen[c] = k + 1
-
-    crow = df.agg(*[x for i, (c, r) in enumerate(tasks) for x in (
-        F.count_if(vals[c] < F.lit(brackets[(c, r)][0])).alias(f"lo{i}"),
-        F.count_if(vals[c] <= F.lit(brackets[(c, r)][1])).alias(f"hi{i}"))]).first()
-    below = {}
-    for i, (c, r) in enumerate(tasks):
-        lo, hi = brackets[(c, r)]
-        b, u = crow[f"lo{i}"], crow[f"hi{i}"]
-        if b >= r or u < r:
-            lo, hi, b = -math.inf, math.inf, 0
-        brackets[(c, r)] = (lo, hi)
-        below[(c, r)] = b
+    brackets, below, left, eps = {}, {}, tasks, 3.0 / accuracy
+    while left:
+        levels = {t: (t[1] - 1) / max(counts[t[0]] - 1, 1) for t in left}
+        found = df.agg(*[F.percentile_approx(vals[c], [max(0.0, levels[c, r] - eps), min(1.0, levels[c, r] + eps)], accuracy)
+                         .alias(f"b{i}") for i, (c, r) in enumerate(left)]).first()
+        ends = {t: (-math.inf, math.inf) if eps >= 1 else found[i] for i, t in enumerate(left)}
+        row = df.agg(*[x for t in left for x in (F.count_if(vals[t[0]] < F.lit(ends[t][0])),
+                                                 F.count_if(vals[t[0]] <= F.lit(ends[t][1])))]).first()
+        for i, t in enumerate(left):
+            if row[2 * i] < t[1] <= row[2 * i + 1]:
+                brackets[t], below[t] = ends[t], row[2 * i]
+        # A rank outside its bracket gets a wider one.
+        left, eps = [t for t in left if t not in brackets], 8 * eps
 
     tagged = None
     for i, (c, r) in enumerate(tasks):
@@ -85,11 +72,13 @@ def column_order_statistics(df: DataFrame, wanted: dict[str, list[int]] | None =
         part = df.where((vals[c] >= F.lit(lo)) & (vals[c] <= F.lit(hi))).select(
             F.lit(i).alias("t"), vals[c].alias("v"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    # Each window partition is one bracket: about 6n / accuracy values.
-    ranked = tagged.select("t", "v", F.row_number().over(Window.partitionBy("t").orderBy("v")).alias("k"))
+    # A window holds the distinct values of one bracket: ties are counted before.
+    values = tagged.groupBy("t", "v").agg(F.count(F.lit(1)).alias("c"))
+    ranked = values.withColumn("k", F.sum("c").over(Window.partitionBy("t").orderBy("v")))
     want = F.lit(False)
     for i, (c, r) in enumerate(tasks):
-        want = want | ((F.col("t") == i) & (F.col("k") == r - below[(c, r)]))
+        rank = r - below[(c, r)]
+        want = want | ((F.col("t") == i) & (F.col("k") >= rank) & (F.col("k") - F.col("c") < rank))
     picked = {row["t"]: row["v"] for row in ranked.where(want).collect()}
     return counts, {(c, r): picked[i] for i, (c, r) in enumerate(tasks)}
 

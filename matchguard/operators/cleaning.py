@@ -9,7 +9,7 @@ before any shuffle instead of piling into one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,18 +71,12 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str],
                unique: list[str] | None = None) -> DataFrame:
     """Keep, per key (NULLs equal), the row with the smallest ``order`` tuple.
 
-    ``unique`` names non-null columns that identify a row (default: the last
-    ``order`` column).  Per key only ``min(struct(order..., unique...))`` is
-    aggregated -- a partial aggregate, so duplicates of a hot key collapse
-    map-side -- and the winning rows are kept by a semi-join on ``unique``,
-    a key without skew.  Columns a query does not use are pruned through it.
+    ``unique`` names columns that settle equal ``order`` values (default: none).
+    Reads its input once: Spark cuts each key to its first row before the
+    shuffle, so a hot key sends one row per task.
     """
-    unique = unique or [order[-1]]
-    parts = [F.col(c).alias(f"__o{i}") for i, c in enumerate(order)]
-    parts += [F.col(c).alias(f"__u{i}") for i, c in enumerate(unique)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("__k"))
-    winners = best.select(*[F.col(f"__k.__u{i}").alias(c) for i, c in enumerate(unique)])
-    return df.join(winners, unique, "left_semi")
+    first = Window.partitionBy(*keys).orderBy(*order, *(u for u in unique or [] if u not in order))
+    return df.withColumn("__nth", F.row_number().over(first)).where("__nth = 1").drop("__nth")
 
 
 def first_landed_rows(df: DataFrame, order: list[str] | None = None) -> DataFrame:

@@ -44,8 +44,12 @@ CUP_EVENT_COLUMNS = (
 
 
 def readable(payload: str = "payload") -> Column:
-    """True when the payload is valid JSON (cut-short text and HTML pages are not)."""
-    return F.try_parse_json(F.col(payload)).isNotNull()
+    """True when the payload is valid JSON (cut-short text and HTML pages are not).
+
+    A repeated key is valid; ``from_json`` reads such documents.
+    """
+    checked = F.from_json(payload, "leagues string, broken string", {"columnNameOfCorruptRecord": "broken"})
+    return checked.isNotNull() & checked["broken"].isNull()
 
 
 def events(docs: DataFrame) -> DataFrame:
@@ -125,9 +129,9 @@ def flatten_events(evs: DataFrame, strict_cards: bool = False) -> DataFrame:
         F.size(F.filter(details, lambda d: is_red(d) & is_home(d))).alias("home_red_cards"),
         F.size(F.filter(details, lambda d: is_red(d) & ~is_home(d))).alias("away_red_cards"),
         F.array_join(F.transform(F.filter(details, lambda d: scoring(d) & is_home(d)),
-                                 lambda d: d["clock"]["displayValue"]), ",").alias("goal_minutes_home"),
+                                 lambda d: F.coalesce(d["clock"]["displayValue"], F.lit(""))), ",").alias("goal_minutes_home"),
         F.array_join(F.transform(F.filter(details, lambda d: scoring(d) & ~is_home(d)),
-                                 lambda d: d["clock"]["displayValue"]), ",").alias("goal_minutes_away"),
+                                 lambda d: F.coalesce(d["clock"]["displayValue"], F.lit(""))), ",").alias("goal_minutes_away"),
         _stat(F.col("h"), "foulsCommitted").alias("home_fouls"),
         _stat(F.col("a"), "foulsCommitted").alias("away_fouls"),
         _stat(F.col("h"), "wonCorners").alias("home_corners"),

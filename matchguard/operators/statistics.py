@@ -106,7 +106,7 @@ def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
         F.sum(F.col("c").cast("double") ** 3 - F.col("c")).alias("ties"))
     _, (m1,) = exact_quantiles(data.where(F.col("g") == 1), "v", [0.5])
     _, (m2,) = exact_quantiles(data.where(F.col("g") == 0), "v", [0.5])
-    n1, n2 = F.col("n1"), F.col("n2")
+    n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")   # products exceed a long
     nn = n1 + n2
     u1 = F.col("r1") - n1 * (n1 + 1) / 2.0
     mu = n1 * n2 / 2.0

@@ -20,7 +20,8 @@ def process_cup_rows(cup_matches: DataFrame, thresholds: Thresholds = DEFAULT_TH
     df = cup_matches.withColumn("match_id", F.col("match_id_espn"))
     df = cleaning.drop_incomplete(df)
     df = cleaning.normalize_teams_results(df)
-    df = cleaning.keep_first(df, ["date", "home_team", "away_team"], ["date", "match_id"])
+    df = cleaning.keep_first(df.withColumn("kickoff_day", F.to_date("date")),
+                             ["kickoff_day", "home_team", "away_team"], ["date", "match_id"]).drop("kickoff_day")
     formed = form.with_team_form(df, "date")
     return flags.with_flags(formed, thresholds, CUP_FLAG_COLUMNS, stats_source=df)
 
@@ -38,11 +39,6 @@ def cup_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return cup.cup_event_fields(tables.cup_days(spark, data_dir)).select(*cup.CUP_EVENT_COLUMNS)
 
 
-def unreadable_payloads(docs: DataFrame) -> DataFrame:
-    """Documents whose payload is not valid JSON, kept aside with their id."""
-    return docs.where(~cup.readable()).select("doc_id", "day", "fetched_at")
-
-
 def ingest_cup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cup match table: flatten, one row per event, cup features; written.
 

@@ -47,7 +47,7 @@ _RED = f"contains({_TXT}, 'red')"
 def _minutes(home: bool) -> str:
     side = _HOME if home else f"NOT {_HOME}"
     return (f"coalesce(list_aggr(list_transform(list_filter(coalesce(comp.details, []), "
-            f"lambda d: {_SCORING} AND {side}), lambda d: d.clock.displayValue), 'string_agg', ','), '')")
+            f"lambda d: {_SCORING} AND {side}), lambda d: coalesce(d.clock.displayValue, '')), 'string_agg', ','), '')")
 
 
 CUP_EVENT_ROWS_SQL = f"""

@@ -410,7 +410,7 @@ def auc_table(scored: DataFrame, group: list[str]) -> DataFrame:
         F.sum(F.col("pos") * (F.col("below_neg") + 0.5 * F.col("neg"))).alias("__w"),
     ).select(*group, F.col("rows").cast("long"), F.col("positives").cast("long"),
              F.when((F.col("positives") > 0) & (F.col("__neg") > 0),
-                    F.col("__w") / (F.col("positives") * F.col("__neg"))).otherwise(F.lit(0.0))
+                    F.col("__w") / (F.col("positives").cast("double") * F.col("__neg"))).otherwise(F.lit(0.0))
              .alias("auc"))
 
 

@@ -14,6 +14,7 @@ A saved scorer is a folder with the ordered feature list and parameters
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -229,8 +230,9 @@ def scorer_path(spark: SparkSession) -> str:
     return f"{output_root(spark)}/scorer"
 
 
-def _log_scoring(spark: SparkSession, scores: DataFrame, run_label: int) -> None:
-    metrics = run_metrics_rows(scores.withColumn("run_id", F.lit(run_label).cast("long")))
+def _log_scoring(spark: SparkSession, scores: DataFrame) -> None:
+    """Append the run's metrics under a new id, the microseconds since 1970."""
+    metrics = run_metrics_rows(scores.withColumn("run_id", F.lit(time.time_ns() // 1000).cast("long")))
     append_run_metrics(metrics, f"{output_root(spark)}/run_metrics")
 
 
@@ -244,7 +246,7 @@ def train_and_score(spark: SparkSession, data_dir: str, trees: int = 200, seed:
     path = fresh_path(spark, "scores")
     scores.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    _log_scoring(spark, written, 0)
+    _log_scoring(spark, written)
     return written.select(*SCORE_COLUMNS)
 
 
@@ -258,7 +260,7 @@ def score_only(spark: SparkSession, data_dir: str, model_path: str | None = None
     path = fresh_path(spark, "scores")
     scores.write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
-    _log_scoring(spark, written, 1)
+    _log_scoring(spark, written)
     return written.select(*SCORE_COLUMNS[:9])
 
 
