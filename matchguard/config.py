@@ -128,7 +128,7 @@ LEAGUE_FEATURES = (
     "total_cards",
 ) + FLAG_COLUMNS
 
-# Scorer input for cup matches (usable with the same estimator).
+# Scorer input for cup matches, in model column order.
 CUP_FEATURES = (
     "total_goals",
     "goal_difference",

@@ -174,7 +174,10 @@ def running_form(history: DataFrame, partition: list[str]) -> tuple[DataFrame, D
 
 def form_columns(matches: DataFrame, order_col: str = "date",
                  extra_partition: tuple[str, ...] = ()) -> DataFrame:
-    """Per ``match_id``: the eight form columns of both sides."""
+    """Per ``match_id``: the eight form columns of both sides.
+
+    ``extra_partition`` columns (never NULL) start a new history and are kept.
+    """
     history = team_match_history(matches, order_col, extra_partition)
     rows, _ = running_form(history, ["team", *extra_partition])
     denom = F.greatest(F.col("prior_matches"), F.lit(1)).cast("double")
@@ -186,7 +189,7 @@ def form_columns(matches: DataFrame, order_col: str = "date",
     def pick(side: str, col: str):
         return F.max(F.when(F.col("side") == side, F.col(col)))
 
-    return rows.groupBy("match_id").agg(
+    return rows.groupBy("match_id", *extra_partition).agg(
         pick("home", "last5").alias("home_form_last5"),
         pick("away", "last5").alias("away_form_last5"),
         pick("home", "win_streak").alias("home_win_streak"),
@@ -203,7 +206,7 @@ def with_team_form(matches: DataFrame, order_col: str = "date",
     """Matches with the eight form columns added (joined on ``match_id``)."""
     if order_col not in matches.columns:
         return matches
-    form = form_columns(matches, order_col, extra_partition)
+    form = form_columns(matches, order_col, extra_partition).drop(*extra_partition)
     return matches.join(form, on="match_id", how="left")
 
 

@@ -34,9 +34,12 @@ def prepare_features(df: DataFrame, features=LEAGUE_FEATURES, keep=("match_id",)
 def synthetic_labels(processed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Rule-made label: many flags, an extreme movement or an extreme goal count.
 
-    Uses values before null filling; a NULL value meets no condition.
+    Uses values before null filling; a NULL value meets no condition.  Rows without
+    an ``odds_movement_abs_max`` column (the cup has no prices) skip that condition.
     """
     t = thresholds
+    if "odds_movement_abs_max" not in processed.columns:
+        processed = processed.withColumn("odds_movement_abs_max", F.lit(None).cast("double"))
     processed = materialize(processed.select("match_id", "total_flags", "odds_movement_abs_max",
                                              "total_goals"))
     p95 = exact_quantile(processed, "odds_movement_abs_max", t.label_movement_quantile)

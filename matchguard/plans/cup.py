@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import CUP_FLAG_COLUMNS, DEFAULT_THRESHOLDS, Thresholds
 from matchguard.operators import cleaning, cup, flags, form
-from matchguard.session import fresh_path
+from matchguard.session import output_root, write_table
 from matchguard.sources import tables
 
 
@@ -42,21 +42,28 @@ def cup_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_cup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cup match table: flatten, one row per event, cup features; written.
 
-    Unreadable payloads are skipped and counted (``cup_ingest_report``).
+    Unreadable payloads are skipped and counted in the table ``cup_ingest_report``.
     """
-    docs = tables.cup_days(spark, data_dir)
-    path = fresh_path(spark, "cup_matches")
-    cup.ingest_cup(docs).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*cup.INGEST_CUP_COLUMNS)
+    return take_in_cup(tables.cup_days(spark, data_dir), output_root(spark)).select(*cup.INGEST_CUP_COLUMNS)
+
+
+def take_in_cup(docs: DataFrame, root: str) -> DataFrame:
+    """Write the cup match table and the counts of its documents; returns the table."""
+    written = write_table(cup.ingest_cup(docs), root, "cup_matches")
+    write_table(document_counts(docs, written), root, "cup_ingest_report")
+    return written
+
+
+def document_counts(docs: DataFrame, matches: DataFrame) -> DataFrame:
+    counts = docs.agg(F.count(F.lit(1)).alias("documents"),
+                      F.count_if(~cup.readable()).alias("unreadable"))
+    return counts.withColumn("events", matches.agg(F.count(F.lit(1))).scalar())
 
 
 def cup_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents read, unreadable payloads skipped, and events kept."""
     docs = tables.cup_days(spark, data_dir)
-    counts = docs.agg(F.count(F.lit(1)).alias("documents"),
-                      F.count_if(~cup.readable()).alias("unreadable"))
-    kept = cup.ingest_cup(docs).agg(F.count(F.lit(1))).scalar()
-    return counts.withColumn("events", kept)
+    return document_counts(docs, cup.ingest_cup(docs))
 
 
 PROCESS_CUP_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals",
@@ -65,7 +72,6 @@ PROCESS_CUP_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals
 
 
 def process_cup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cup processing job; writes the processed cup table, overwriting."""
-    path = fresh_path(spark, "processed_cup")
-    processed_cup(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*PROCESS_CUP_COLUMNS)
+    """The cup processing job; writes the processed cup table."""
+    return write_table(processed_cup(spark, data_dir), output_root(spark), "processed_cup").select(
+        *PROCESS_CUP_COLUMNS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchguard.config import DEFAULT_THRESHOLDS, FLAG_COLUMNS, LEAGUE_NAMES, Thresholds
 from matchguard.operators import cleaning, flags, form, match, odds
-from matchguard.session import fresh_path, materialize
+from matchguard.session import materialize, output_root, write_table
 from matchguard.sources import tables
 
 
@@ -51,12 +51,11 @@ def processed_league(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_league(tables.league_stage(spark, data_dir))
 
 
-def write_processed(df: DataFrame, path: str) -> DataFrame:
-    """Write the processed table partitioned by season; return the flag counts."""
-    df.write.mode("overwrite").partitionBy("season").parquet(path)
-    spark = df.sparkSession
-    written = spark.read.parquet(path)
-    return flag_counts(written)
+def write_processed(df: DataFrame, root: str) -> DataFrame:
+    """Write the processed table by season and its per-flag counts (``flag_counts``)."""
+    written = write_table(df, root, "processed_league", ("season",))
+    write_table(flag_counts(written), root, "flag_counts")
+    return written
 
 
 def flag_counts(processed: DataFrame) -> DataFrame:
@@ -109,12 +108,10 @@ def process_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Reads the stage with declared types, writes the processed table with all
     stage, feature, form and flag columns partitioned by season, and returns
-    it as read back (the per-flag counts are on ``flag_counts``).
+    it as read back.  The per-flag counts go to the table ``flag_counts``.
     """
-    path = fresh_path(spark, "processed_league")
-    processed = processed_league(spark, data_dir)
-    write_processed(processed, path)
-    return spark.read.parquet(path).select(*PROCESS_COLUMNS)
+    written = write_processed(processed_league(spark, data_dir), output_root(spark))
+    return written.select(*PROCESS_COLUMNS)
 
 
 def top_flagged_matches(spark: SparkSession, data_dir: str, min_flags: int = 2,

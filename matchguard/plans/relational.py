@@ -12,12 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchguard.config import ALERT_LEVELS, BOOKMAKERS
+from matchguard.config import ALERT_LEVELS, BOOKMAKERS, FLAG_COLUMNS
 from matchguard.functions.columns import number_or_null
 from matchguard.operators import reports, scoring
 from matchguard.plans.league import processed_league
 from matchguard.plans.scores import score_table
-from matchguard.session import fresh_path
+from matchguard.session import materialize, output_root, write_table
+
+# Columns of processed matches that the tables below are made of.
+SOURCE_COLUMNS = {"odds_movement_home", "odds_movement_draw", "odds_movement_away", "b365_over25", "b365_under25",
+                  "ps_close_home", "ps_close_draw", "ps_close_away", *FLAG_COLUMNS,
+                  *(f"{b}_{o}" for b in BOOKMAKERS for o in ("home", "draw", "away"))}
 
 MATCH_COLUMNS = ("match_id", "season", "league_code", "date", "time", "home_team", "away_team",
                  "home_goals", "away_goals", "result", "ht_home_goals", "ht_away_goals",
@@ -78,14 +83,20 @@ def integrity_scores_table(processed: DataFrame, scores: DataFrame) -> DataFrame
 
 def relational_tables(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Write the four tables; return ``betting_odds``."""
-    processed = processed_league(spark, data_dir)
-    root = fresh_path(spark, "relational")
-    matches_table(processed).write.mode("overwrite").parquet(f"{root}/matches")
-    match_stats_table(processed).write.mode("overwrite").parquet(f"{root}/match_stats")
+    processed = _source_rows(spark, data_dir)
+    root = output_root(spark)
+    write_table(matches_table(processed), root, "matches")
+    write_table(match_stats_table(processed), root, "match_stats")
     scores = scoring.one_run(score_table(spark, data_dir), run_id)
-    integrity_scores_table(processed, scores).write.mode("overwrite").parquet(f"{root}/integrity_scores")
-    betting_odds_table(processed).write.mode("overwrite").parquet(f"{root}/betting_odds")
-    return spark.read.parquet(f"{root}/betting_odds").select(*ODDS_COLUMNS)
+    write_table(integrity_scores_table(processed, scores), root, "integrity_scores")
+    return write_table(betting_odds_table(processed), root, "betting_odds").select(*ODDS_COLUMNS)
+
+
+def _source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processed columns the tables need, worked out once for all of them."""
+    processed = processed_league(spark, data_dir)
+    wanted = {*SOURCE_COLUMNS, *MATCH_COLUMNS, *(f"{s}_{k}" for s in ("home", "away") for k in STATS_SIDES)}
+    return materialize(processed.select(*[c for c in processed.columns if c in wanted]))
 
 
 def violations(matches: DataFrame, odds: DataFrame, scores: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def violations(matches: DataFrame, odds: DataFrame, scores: DataFrame) -> DataFr
 
 def constraint_violations(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
     """Data-quality report over the relational tables built from processed matches."""
-    processed = processed_league(spark, data_dir)
+    processed = _source_rows(spark, data_dir)
     scores = scoring.one_run(score_table(spark, data_dir), run_id)
     return violations(matches_table(processed), betting_odds_table(processed),
                       integrity_scores_table(processed, scores))

@@ -1,4 +1,4 @@
-"""The integrity scorer: fit on processed league matches, save, load, score.
+"""The integrity scorer: fit on processed matches, save, load, score.
 
 Fitting is a series of Spark jobs over one materialized feature table:
 scaler statistics (one aggregate), labels (one exact quantile and moments),
@@ -8,7 +8,9 @@ aggregate for the per-batch anomaly normalization.
 
 A saved scorer is a folder with the ordered feature list and parameters
 (``meta``), scaler statistics (``scaler``), the isolation trees
-(``isolation``, a Parquet table) and the two MLlib models.
+(``isolation``, a Parquet table) and the two MLlib models.  Scorers, score tables
+and run metrics are published under the output root; the league and the cup have
+their own.
 """
 
 from __future__ import annotations
@@ -20,18 +22,29 @@ from pyspark.ml.classification import LogisticRegressionModel, RandomForestClass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchguard.config import DEFAULT_THRESHOLDS, LEAGUE_FEATURES, Thresholds
+from matchguard.config import CUP_FEATURES, DEFAULT_THRESHOLDS, LEAGUE_FEATURES, Thresholds
 from matchguard.operators import labels, models, scoring
+from matchguard.plans.cup import processed_cup
+from matchguard.plans.ingest import league_feed
 from matchguard.plans.league import processed_league
+from matchguard.plans.reports import auc_table, confusion_metrics
 from matchguard.plans.scores import append_run_metrics, run_metrics_rows
-from matchguard.session import fresh_path, materialize, output_root
+from matchguard.session import current_path, fresh_path, materialize, output_root, publish, write_table
+
+# What the score table shows of a match, where the feed has it.
+DISPLAY_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals", "result",
+                   "season", "league_code", "league_name")
 
 
 class FittedScorer:
-    """Scaler statistics, the three fitted models and the ordered feature list."""
+    """Scaler statistics, the three fitted models and the ordered feature list.
+
+    Where all training rows had one label there are no classifiers to fit: ``rf`` and
+    ``lr`` are None and every match gets ``only_label`` as its probability.
+    """
 
     def __init__(self, features, scaler_row: dict, iso: dict, iso_offset: float, rf, lr,
-                 metrics: dict | None = None):
+                 metrics: dict | None = None, only_label: int | None = None):
         self.features = list(features)
         self.scaler_row = scaler_row
         self.iso = iso
@@ -39,6 +52,7 @@ class FittedScorer:
         self.rf = rf
         self.lr = lr
         self.metrics = metrics or {}
+        self.only_label = only_label
 
     # -- feature preparation -------------------------------------------------
 
@@ -58,32 +72,38 @@ class FittedScorer:
         x = self.standardized(processed, keep)
         x = models.isolation_scores(x, self.iso)
         x, _ = models.isolation_decision(x, offset=self.iso_offset)
-        x = models.assemble(x, self.features)
+        return self.with_probabilities(x)
+
+    def with_probabilities(self, standardized: DataFrame) -> DataFrame:
+        """Both classifiers' probability of the suspicious class, from standardized features."""
+        if self.only_label is not None:
+            only = F.lit(float(self.only_label))
+            return standardized.withColumns({"rf_proba": only, "lr_proba": only})
+        x = models.assemble(standardized, self.features)
         x = models.positive_probability(self.rf, x, "rf_proba")
         x = models.positive_probability(self.lr, x, "lr_proba")
         return x.drop("features")
 
     def score(self, processed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """Score table of a batch; the anomaly is normalized over this batch."""
-        keep = [c for c in ("match_id", "date", "home_team", "away_team", "home_goals",
-                            "away_goals", "result", "season", "league_code", "league_name")
-                if c in processed.columns]
+        keep = [c for c in DISPLAY_COLUMNS if c in processed.columns]
         parts = self.component_scores(processed, keep)
         return scoring.blend(parts, [], thresholds)
 
     # -- persistence -----------------------------------------------------------
 
     def save(self, spark: SparkSession, path: str) -> str:
+        """Save into a new folder; fails if it already holds a scorer."""
         meta = {"features": self.features, "psi": self.iso["psi"], "iso_offset": self.iso_offset,
-                "scaler": self.scaler_row, "metrics": self.metrics}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode(
-            "overwrite").text(f"{path}/meta")
+                "scaler": self.scaler_row, "metrics": self.metrics, "only_label": self.only_label}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
         scaler = spark.createDataFrame([tuple(float(self.scaler_row[k]) for k in sorted(self.scaler_row))],
                                        ", ".join(f"`{k}` double" for k in sorted(self.scaler_row)))
-        scaler.write.mode("overwrite").parquet(f"{path}/scaler")
-        spark.createDataFrame(self.iso["trees"]).write.mode("overwrite").parquet(f"{path}/isolation")
-        self.rf.write().overwrite().save(f"{path}/random_forest")
-        self.lr.write().overwrite().save(f"{path}/logistic_regression")
+        scaler.write.parquet(f"{path}/scaler")
+        spark.createDataFrame(self.iso["trees"]).write.parquet(f"{path}/isolation")
+        if self.only_label is None:
+            self.rf.save(f"{path}/random_forest")
+            self.lr.save(f"{path}/logistic_regression")
         return path
 
     @classmethod
@@ -97,18 +117,20 @@ class FittedScorer:
         meta = json.loads(text[0])
         trees = spark.read.parquet(f"{path}/isolation").toPandas()
         iso = {"trees": trees, "psi": meta["psi"], "features": meta["features"]}
-        rf = RandomForestClassificationModel.load(f"{path}/random_forest")
-        lr = LogisticRegressionModel.load(f"{path}/logistic_regression")
+        rf = lr = None
+        if meta.get("only_label") is None:
+            rf = RandomForestClassificationModel.load(f"{path}/random_forest")
+            lr = LogisticRegressionModel.load(f"{path}/logistic_regression")
         return cls(meta["features"], meta["scaler"], iso, meta["iso_offset"], rf, lr,
-                   meta.get("metrics"))
+                   meta.get("metrics"), meta.get("only_label"))
 
 
 def training_frame(processed: DataFrame, features=LEAGUE_FEATURES, seed: int = 42,
                    test_share: float = 0.2, thresholds: Thresholds = DEFAULT_THRESHOLDS):
     """Materialized ``(standardized features + label + is_test + weight, scaler row, cols)``."""
     cols = labels.present_features(processed, features)
-    base = materialize(processed.select(
-        "match_id", *{*cols, "total_flags", "odds_movement_abs_max", "total_goals"}))
+    inputs = dict.fromkeys([*cols, "total_flags", "odds_movement_abs_max", "total_goals"])
+    base = materialize(processed.select("match_id", *[c for c in inputs if c in processed.columns]))
     raw = labels.prepare_features(base, cols)
     stats = labels.scaler_statistics(raw, cols)
     scaler_row = stats.first().asDict()
@@ -125,17 +147,49 @@ def training_frame(processed: DataFrame, features=LEAGUE_FEATURES, seed: int = 4
 
 def fit_scorer(processed: DataFrame, features=LEAGUE_FEATURES, trees: int = 200, seed: int = 42,
                thresholds: Thresholds = DEFAULT_THRESHOLDS) -> tuple[FittedScorer, DataFrame]:
-    """Fit all three models; returns the scorer and its training frame."""
+    """Fit all three models; returns the scorer and its training frame.
+
+    ``metrics`` of the scorer holds row counts, the shares of suspicious labels and
+    anomalies, and the hold-out figures of both classifiers.
+    """
     frame, scaler_row, cols = training_frame(processed, features, seed, thresholds=thresholds)
     iso = models.fit_isolation_forest(frame, cols, trees=trees, seed=seed)
-    iso_scored = models.isolation_scores(frame.select("match_id", *cols), iso)
-    _, offset = models.isolation_decision(materialize(iso_scored))
-    assembled = models.assemble(frame, cols)
-    train = assembled.where(~F.col("is_test"))
-    rf = models.fit_random_forest(train, trees=trees, seed=seed)
-    total_w = train.agg(F.sum("weight")).first()[0]
-    lr = models.fit_logistic_regression(train, total_w)
-    return FittedScorer(cols, scaler_row, iso, offset, rf, lr), frame
+    iso_scored = materialize(models.isolation_scores(frame.select("match_id", *cols), iso).select("iso_s"))
+    decided, offset = models.isolation_decision(iso_scored)
+    anomalies = decided.agg(F.avg(F.col("is_outlier").cast("double"))).first()[0]
+    train = frame.where(~F.col("is_test"))
+    rows = frame.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("is_test")).alias("train"),
+        F.avg("label").alias("suspicious"), F.sum(F.when(~F.col("is_test"), F.col("weight"))).alias("weight"),
+        F.min(F.when(~F.col("is_test"), F.col("label"))).alias("low"),
+        F.max(F.when(~F.col("is_test"), F.col("label"))).alias("high")).first()
+    rf = lr = only_label = None
+    if rows["low"] == rows["high"]:
+        only_label = rows["low"]
+    else:
+        assembled = models.assemble(train, cols)
+        rf = models.fit_random_forest(assembled, trees=trees, seed=seed)
+        lr = models.fit_logistic_regression(assembled, rows["weight"])
+    fitted = FittedScorer(cols, scaler_row, iso, offset, rf, lr, only_label=only_label)
+    fitted.metrics = {"total_matches": rows["n"], "train_samples": rows["train"],
+                      "test_samples": rows["n"] - rows["train"], "suspicious_pct": 100.0 * rows["suspicious"],
+                      "iso_anomalies_pct": 100.0 * anomalies, **holdout_metrics(fitted, frame)}
+    return fitted, frame
+
+
+HOLDOUT_METRICS = ("auc", "precision", "recall", "f1")
+
+
+def holdout_metrics(fitted: FittedScorer, frame: DataFrame) -> dict[str, float]:
+    """ROC area, precision, recall and F-score of both classifiers on the hold-out rows."""
+    test = materialize(fitted.with_probabilities(frame.where("is_test")).select("label", F.inline(F.array(
+        F.struct(F.lit("rf").alias("model"), F.col("rf_proba").alias("proba")),
+        F.struct(F.lit("lr").alias("model"), F.col("lr_proba").alias("proba"))))))
+    out = {f"{model}_{name}": 0.0 for model in ("rf", "lr") for name in HOLDOUT_METRICS}
+    # Two rows, one per classifier.
+    for row in auc_table(test, ["model"]).join(confusion_metrics(test, ["model"]), "model").collect():
+        out |= {f"{row['model']}_{name}": float(row[name]) for name in HOLDOUT_METRICS}
+    return out
 
 
 def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,57 +277,102 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: int = 200, see
 
 SCORE_COLUMNS = ("match_id", "date", "home_team", "away_team", "integrity_score", "alert_level",
                  "iso_score", "rf_score", "lr_score", "season", "league_name")
+CUP_SCORE_COLUMNS = ("match_id", "date", "season", "home_team", "away_team", "home_goals", "away_goals", "result",
+                     "integrity_score", "alert_level", "iso_score", "rf_score", "lr_score")
 
 
-def scorer_path(spark: SparkSession) -> str:
-    """Default location of the saved scorer."""
-    return f"{output_root(spark)}/scorer"
-
+def _log_run(spark: SparkSession, scores: DataFrame, fitted: FittedScorer | None = None, **parameters) -> None:
+    """Append a run to ``run_metrics`` under a new id, the microseconds since 1970.
 
-def _log_scoring(spark: SparkSession, scores: DataFrame) -> None:
-    """Append the run's metrics under a new id, the microseconds since 1970."""
-    metrics = run_metrics_rows(scores.withColumn("run_id", F.lit(time.time_ns() // 1000).cast("long")))
+    A run that fitted the scorer also logs its fit metrics and feature importances, and
+    its parameters in ``run_parameters``.
+    """
+    run_id = time.time_ns() // 1000
+    metrics = run_metrics_rows(scores.withColumn("run_id", F.lit(run_id).cast("long")))
+    if fitted:
+        more = {k: v for k, v in fitted.metrics.items() if k != "total_matches"}
+        if fitted.rf is not None:
+            more |= {f"importance_{f}": v for f, v in zip(fitted.features, fitted.rf.featureImportances.toArray())}
+        metrics = metrics.unionByName(spark.createDataFrame(
+            [(run_id, k, float(v)) for k, v in more.items()], "run_id long, name string, value double"))
+        parameters["features"] = ",".join(fitted.features)
+        spark.createDataFrame([(run_id, k, str(v)) for k, v in parameters.items()],
+                              "run_id long, name string, value string").write.mode("append").parquet(
+            f"{output_root(spark)}/run_parameters")
     append_run_metrics(metrics, f"{output_root(spark)}/run_metrics")
 
 
+def fit_and_score(spark: SparkSession, processed: DataFrame, feed: str, features=LEAGUE_FEATURES, trees: int = 200,
+                  seed: int = 42, model_path: str | None = None) -> tuple[FittedScorer, DataFrame]:
+    """Fit and publish the scorer of a feed, score every match and log the run.
+
+    Returns the scorer and the score table as written (``<feed>_scores``).
+    """
+    fitted, _ = fit_scorer(processed, features, trees, seed)
+    path = fitted.save(spark, model_path or fresh_path(spark, f"{feed}_scorer"))
+    publish(spark, output_root(spark), f"{feed}_scorer", path)
+    scores = write_table(fitted.score(processed), output_root(spark), f"{feed}_scores")
+    _log_run(spark, scores, fitted, feed=feed, trees=trees, seed=seed)
+    return fitted, scores
+
+
+def _scorer_input(processed: DataFrame, features) -> DataFrame:
+    """The columns that fitting and scoring need, worked out once."""
+    wanted = dict.fromkeys([*DISPLAY_COLUMNS, *features, "total_flags", "total_goals"])
+    return materialize(processed.select(*[c for c in wanted if c in processed.columns]))
+
+
 def train_and_score(spark: SparkSession, data_dir: str, trees: int = 200, seed: int = 42,
                     model_path: str | None = None) -> DataFrame:
-    """Fit the scorer, save it, score every match and write the score table."""
-    processed = materialize(_processed(spark, data_dir))
-    scorer, _ = fit_scorer(processed, trees=trees, seed=seed)
-    scorer.save(spark, model_path or scorer_path(spark))
-    scores = scorer.score(processed)
-    path = fresh_path(spark, "scores")
-    scores.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    _log_scoring(spark, written)
-    return written.select(*SCORE_COLUMNS)
+    """Fit the league scorer, save it, score every match and write the score table."""
+    processed = _scorer_input(_processed(spark, data_dir), LEAGUE_FEATURES)
+    _, scores = fit_and_score(spark, processed, "league", trees=trees, seed=seed, model_path=model_path)
+    return scores.select(*SCORE_COLUMNS)
+
+
+def cup_scorer(spark: SparkSession, data_dir: str, trees: int = 200, seed: int = 42) -> DataFrame:
+    """Fit a scorer on the cup's own features, save it apart and score every cup match."""
+    processed = _scorer_input(processed_cup(spark, data_dir), CUP_FEATURES)
+    _, scores = fit_and_score(spark, processed, "cup", CUP_FEATURES, trees, seed)
+    return scores.select(*CUP_SCORE_COLUMNS)
+
+
+def monthly_retrain(spark: SparkSession, data_dir: str, trees: int = 200, seed: int = 42) -> DataFrame:
+    """Take in landed league files, reprocess, refit and rescore; returns the fit metrics.
+
+    One row: matches, training and hold-out rows, the percentages of suspicious labels
+    and anomalies, and each classifier's hold-out ROC area, precision, recall and F-score.
+    """
+    processed = league_feed(spark, data_dir, output_root(spark))
+    fitted, _ = fit_and_score(spark, processed, "league", trees=trees, seed=seed)
+    counts = ("total_matches", "train_samples", "test_samples")
+    return spark.createDataFrame([tuple(fitted.metrics.values())], ", ".join(
+        f"{name} {'long' if name in counts else 'double'}" for name in fitted.metrics))
 
 
 def score_only(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score with a saved scorer (no refit); write the score table and run metrics.
 
-    Fails with ``FileNotFoundError`` if no scorer was saved at the path.
+    Takes the published league scorer unless ``model_path`` names another.  Fails with
+    ``FileNotFoundError`` if there is none.
     """
-    scorer = FittedScorer.load(spark, model_path or scorer_path(spark))
-    scores = scorer.score(_processed(spark, data_dir))
-    path = fresh_path(spark, "scores")
-    scores.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
-    _log_scoring(spark, written)
-    return written.select(*SCORE_COLUMNS[:9])
+    root = output_root(spark)
+    fitted = FittedScorer.load(spark, model_path or current_path(spark, root, "league_scorer"))
+    scores = write_table(fitted.score(_processed(spark, data_dir)), root, "league_scores")
+    _log_run(spark, scores)
+    return scores.select(*SCORE_COLUMNS[:9])
 
 
 def model_round_trip(spark: SparkSession, data_dir: str, trees: int = 200, seed: int = 42) -> DataFrame:
     """Fit, score, save, reload in a fresh session and score again."""
-    processed = materialize(_processed(spark, data_dir))
+    processed = _scorer_input(_processed(spark, data_dir), LEAGUE_FEATURES)
     scorer, _ = fit_scorer(processed, trees=trees, seed=seed)
     before = materialize(scorer.score(processed).select(
         "match_id", F.col("integrity_score").alias("integrity_score_before"),
         F.col("alert_level").alias("alert_level_before")))
     path = scorer.save(spark, fresh_path(spark, "scorer"))
     rows_path = fresh_path(spark, "processed_league")
-    processed.write.mode("overwrite").parquet(rows_path)
+    processed.write.parquet(rows_path)
     fresh = spark.newSession()
     reloaded = FittedScorer.load(fresh, path)
     after = reloaded.score(fresh.read.parquet(rows_path)).select(

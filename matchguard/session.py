@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSIONS_SCHEMA = "name string, path string, published_at long"
 
 
 def build_session(app: str = "matchguard", master: str | None = None,
@@ -68,6 +73,47 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def publish(spark: SparkSession, root: str, name: str, path: str) -> None:
+    """Make the table or model at ``path`` the current one called ``name`` under ``root``.
+
+    Appends one row to ``<root>/versions``; earlier versions are not deleted.
+    """
+    row = spark.createDataFrame([(name, path, time.time_ns() // 1000)], _VERSIONS_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{root}/versions")
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the current table or model called ``name`` under ``root``."""
+    try:
+        versions = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{root}/versions")
+        path = versions.where(F.col("name") == name).agg(
+            F.max_by("path", F.struct("published_at", "path"))).first()[0]
+    except AnalysisException:
+        path = None
+    if path is None:
+        raise FileNotFoundError(f"nothing called {name} was published under {root}")
+    return path
+
+
+def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as the current table ``name`` under ``root``; returns it as read back.
+
+    Every run writes a new folder and publishes it when complete, so readers never
+    see half a table and a run that fails leaves the last one current.  Rows are
+    gathered by ``partition_by`` first, in evenly sized files.
+    """
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
+    publish(df.sparkSession, root, name, path)
+    reader = df.sparkSession.read
+    if partition_by:
+        # An empty table has no partition folders to infer columns from.
+        reader = reader.schema(df.schema)
+    return reader.parquet(path)
+
 
 def materialize(df):
     """Checkpoint ``df`` into the shared folder and return the reloaded frame.
