@@ -6,10 +6,10 @@ another text, is kept where it occurs first and deleted elsewhere.
 All texts are sequences of line ids.  Prefix doubling sorts their suffixes: the rank of a
 suffix by its first 2k lines comes from its rank by k lines and that of the suffix k lines
 further on.  Suffixes whose first k lines occur once leave the array, as no longer run can
-repeat there.  From each line on, the fewest lines with ``MIN_WORDS`` words form a window.
-Suffixes with equal windows are an interval of the array whose common prefix covers the
-window, so doubling ends once the longest window is covered.  Overlapping windows add up
-to the maximal repeated runs.
+repeat there.  A window is the fewest lines with ``MIN_WORDS`` words from a line on, or up to
+a line.  Suffixes with equal windows are an interval of the array whose common prefix covers
+the window, so doubling ends once the longest window is covered.  Overlapping windows add up
+to the maximal repeated runs, from their first line to their last.
 """
 
 from __future__ import annotations
@@ -29,7 +29,11 @@ _AT = ["doc_id", "text_id"]
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each line's id and how many lines from it on reach the words (0: too few are left)."""
+    """Each line's id, and the lengths of the shortest and longest window that begins there.
+
+    Longer windows than the shortest end at lines for which no later begin has the words.
+    Both are 0 if too few words are left.
+    """
     for batch in batches:
         for block in words.texts(batch.column("text")):
             starts, ends, rows = block.lines()
@@ -40,13 +44,16 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             after = np.searchsorted(first_word, np.maximum(ends, starts))
             row = np.repeat(np.arange(block.rows), np.diff(rows))
             reached = np.searchsorted(after, before + MIN_WORDS)  # last line of the window
-            window = np.where(reached < rows[row + 1], reached - np.arange(len(starts)) + 1, 0)
+            at, stop = np.arange(len(starts)), rows[row + 1]
+            window = np.where(reached < stop, reached - at + 1, 0)
+            longest = np.where(window > 0, np.maximum(window, np.minimum(np.append(reached[1:], len(at)), stop) - at), 0)
             take = pa.array(row + block.first)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(take), batch.column("text_id").take(take),
-                 pa.array((np.arange(len(starts)) - rows[row]).astype(np.int32)),
+                 pa.array((at - rows[row]).astype(np.int32)),
                  pa.array(words.span_hashes(block.data, starts, ends, lower=False).view(np.int64)),
-                 pa.array(window.astype(np.int32))], ["doc_id", "text_id", "line", "rank", "window"])
+                 pa.array(window.astype(np.int32)), pa.array(longest.astype(np.int32))],
+                ["doc_id", "text_id", "line", "rank", "window", "longest"])
 
 
 def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
@@ -60,29 +67,30 @@ def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """doc_id, text_id, line, window of each window that occurred before."""
     ids = dict(docs.dtypes)["doc_id"]
-    lines = frames.map_batches(docs, _windows, f"doc_id {ids}, text_id long, line int, rank long, window int")
+    lines = frames.map_batches(docs, _windows, f"doc_id {ids}, text_id long, line int, rank long, window int, longest int")
     suffixes, length, found = _ranked(lines, ["rank"]), 1, []
     while True:
         # A window of length to 2 * length - 1 lines is two overlapping runs of that length.
         later = suffixes.select("doc_id", "text_id", F.col("line").alias("_line"), F.col("rank").alias("_next"))
-        ahead = F.when(F.col("window").between(length, 2 * length - 1), F.col("window") - length).otherwise(length)
-        joined = materialize(
-            suffixes.withColumn("_line", F.col("line") + ahead).alias("s")
+        covered = F.sequence(F.greatest("window", F.lit(length)), F.least("longest", F.lit(2 * length - 1)))
+        found.append(
+            suffixes.where((F.col("longest") >= length) & (F.col("window") < 2 * length))
+            .select("doc_id", "text_id", "line", "rank", F.explode(covered).alias("window"))
+            .withColumn("_line", F.col("line") + F.col("window") - length).alias("s")
             .join(later.alias("l"), F.col("s.doc_id").eqNullSafe(F.col("l.doc_id"))
                   & (F.col("s.text_id") == F.col("l.text_id")) & (F.col("s._line") == F.col("l._line")))
-            .select("s.doc_id", "s.text_id", "line", "window", "rank", "_next"))
-        found.append(joined.where(F.col("window").between(length, 2 * length - 1))
-                     .withColumn("length", F.lit(length)))
-        if suffixes.where(F.col("window") >= 2 * length).isEmpty():
+            .select("s.doc_id", "s.text_id", "line", "window", "rank", "_next", F.lit(length).alias("length")))
+        if suffixes.where(F.col("longest") >= 2 * length).isEmpty():
             break
         doubled = (suffixes.alias("s").join(
             later.alias("l"), F.col("s.doc_id").eqNullSafe(F.col("l.doc_id"))
             & (F.col("s.text_id") == F.col("l.text_id")) & (F.col("s.line") + length == F.col("l._line")))
-            .select("s.doc_id", "s.text_id", "line", "window", "rank", "_next"))
+            .select("s.doc_id", "s.text_id", "line", "window", "longest", "rank", "_next"))
         suffixes, length = _ranked(doubled, ["rank", "_next"]), 2 * length
     windows = found[0]
     for more in found[1:]:
         windows = windows.unionByName(more)
+    windows = materialize(windows)
     keys = ["length", "window", "rank", "_next"]
     first = (windows.groupBy(*keys).agg(F.min(F.struct("doc_id", "text_id", "line")).alias("first"), F.count("*").alias("n"))
              .where("n > 1"))
