@@ -20,7 +20,8 @@ for _characters, _name in ((range(97, 123), "lower"), (range(65, 91), "upper"),
 
 class Measured:
     """``classes`` (rows x CLASSES), and one number per row: n_words, word_chars, n_lines,
-    n_dup_lines, n_repeat_words.  ``hashes`` and ``word_row`` name each word and its row."""
+    n_dup_lines, n_repeat_words.  ``hashes`` and ``word_row`` name each word, whatever its
+    case, and its row.  Lines and repeated words count as equal only in the same case."""
 
     def __init__(self, block: words.Texts):
         rows = block.rows
@@ -34,7 +35,7 @@ class Measured:
         self.word_chars = self.classes.sum(axis=1) - named["space"] - named["newline"] - named["continued"]
         self.n_symbols = named["symbol"]
         self._lines(block)
-        self._repeats()
+        self._repeats(words.span_hashes(block.data, self.starts, self.ends, lower=False))
 
     def _lines(self, block: words.Texts) -> None:
         starts, ends, offsets = block.lines()
@@ -46,17 +47,17 @@ class Measured:
         _, first = np.unique(_with_row(named, row), return_index=True)
         self.n_dup_lines = np.bincount(row, minlength=block.rows) - np.bincount(row[first], minlength=block.rows)
 
-    def _repeats(self, size: int = words.SHINGLE) -> None:
+    def _repeats(self, hashes: np.ndarray, size: int = words.SHINGLE) -> None:
         """Words in windows of ``size`` that occur more than once in their text."""
-        count = len(self.hashes) - size + 1
+        count = len(hashes) - size + 1
         self.n_repeat_words = np.zeros(len(self.n_words), np.int64)
         if count <= 0:
             return
         whole = self.word_row[:count] == self.word_row[size - 1:]
         window = np.full(count, size, np.uint64)
         for i in range(size):
-            window = words.mix(window * np.uint64(0x9E3779B97F4A7C15) + self.hashes[i:i + count]) if i == size - 1 \
-                else window * np.uint64(0x9E3779B97F4A7C15) + (self.hashes[i:i + count] ^ np.uint64(i))
+            window = words.mix(window * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + count]) if i == size - 1 \
+                else window * np.uint64(0x9E3779B97F4A7C15) + (hashes[i:i + count] ^ np.uint64(i))
         at = np.flatnonzero(whole)
         window = _with_row(window[at], self.word_row[at])
         order = np.argsort(window)
@@ -65,7 +66,7 @@ class Measured:
         again = np.zeros(len(window), bool)
         again[1:] |= same
         again[:-1] |= same
-        depth = np.zeros(len(self.hashes) + 1, np.int64)
+        depth = np.zeros(len(hashes) + 1, np.int64)
         begins = at[order[again]]
         depth[begins] += 1
         depth[begins + size] -= 1

@@ -14,8 +14,7 @@ def good_and_bad(count):
 
 def plain_counts(text):
     words = re.findall(r"[^ \t-\r]+", text or "")
-    lower = [w.lower() for w in words]
-    windows = [tuple(lower[i:i + 5]) for i in range(len(words) - 4)]
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
     seen = set()
     again = {w for w in windows if w in seen or seen.add(w)}
     covered = {j for i, w in enumerate(windows) if w in again for j in range(i, i + 5)}
@@ -25,7 +24,7 @@ def plain_counts(text):
 
 def test_rules_count_and_reject(documents):
     good, bad = good_and_bad(80)
-    more = [(2000, "a b c d e f\na b c d e f\n# | é", None)]
+    more = [(2000, "a b c d e f\na b c d e f\n# | é", None), (2001, "A b c d e f g\na b c d e f g", None)]
     found = {r.doc_id: r for r in quality_rules.judge(documents(good + bad + more + ODD)).collect()}
     for doc_id, text, _ in good + bad + more + ODD:
         r = found[doc_id]
