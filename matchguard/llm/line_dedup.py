@@ -92,8 +92,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         windows = windows.unionByName(more)
     windows = materialize(windows)
     keys = ["length", "window", "rank", "_next"]
-    first = (windows.groupBy(*keys).agg(F.min(F.struct("doc_id", "text_id", "line")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1"))
+    # Stored on its own, so that a passage shared by very many texts does not end in one task of the join.
+    first = frames.small(windows.groupBy(*keys).agg(F.min(F.struct("doc_id", "text_id", "line")).alias("first"), F.count("*").alias("n"))
+                         .where("n > 1").drop("n"))
     elsewhere = ~(F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_id") == F.col("text_id")))
     return (windows.join(first, keys)
             .where(elsewhere | (F.col("line") >= F.col("first.line") + F.col("window")))
