@@ -3,10 +3,11 @@
 Rank tests (Mann-Whitney, Kruskal-Wallis, Spearman) and the ROC area only
 need, for each distinct value, how many values lie below it.  Values are
 first aggregated to ``(group, value) -> counts`` (a partial aggregate, so a
-hot value costs one row).  Distinct values are then cut into range buckets
-at approximate quantiles; bucket totals are prefix-summed in a small window
-(at most ``buckets`` rows per group), and a window inside each bucket adds
-the local running count.  No window ever spans a whole group of raw rows.
+hot value costs one row).  Distinct values are then range-partitioned and
+stored; each partition is a bucket, so their number follows the size of the
+data and the session's shuffle partitions.  Bucket totals are prefix-summed in
+a small window (one row per group and bucket), and a window inside each bucket
+adds the local running count.  No window ever spans a whole group of raw rows.
 """
 
 from __future__ import annotations
@@ -14,22 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchguard.session import materialize
+
 
 def prefix_counts(counts: DataFrame, group: list[str], value: str, count_cols: list[str],
-                  buckets: int = 256) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Add ``below_<c>`` = sum of ``c`` over strictly smaller values in the group.
 
-    ``counts`` has one row per ``(group..., value)``.
+    ``counts`` has one row per ``(group..., value)``.  ``buckets`` sets their number
+    instead of leaving it to the size of the data.
     """
-    probes = [i / buckets for i in range(1, buckets)]
-    if group:
-        cuts = counts.groupBy(*group).agg(
-            F.percentile_approx(value, probes, 10_000).alias("__cuts"))
-        df = counts.join(cuts, group, "left")
-    else:
-        cuts = counts.agg(F.percentile_approx(value, probes, 10_000)).scalar()
-        df = counts.withColumn("__cuts", cuts)
-    df = df.withColumn("__b", F.size(F.filter("__cuts", lambda c: c < F.col(value)))).drop("__cuts")
+    order = [*group, value]
+    ranged = counts.repartitionByRange(buckets, *order) if buckets else counts.repartitionByRange(*order)
+    df = materialize(ranged.withColumn("__b", F.spark_partition_id()))
 
     totals = df.groupBy(*group, "__b").agg(*[F.sum(c).alias(f"__t_{c}") for c in count_cols])
     wb = Window.partitionBy(*group).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
