@@ -2,10 +2,9 @@
 
 Both sides are brought to templates, word by word: a number becomes ``#``, a known unit
 after a number ``~``, a capitalised word within a sentence ``@``, all else lower case.
-Every ``WIDTH``-word window of a benchmark template is joined with every ``STRIDE``-th
-window of the documents, which finds any shared run of ``WIDTH + STRIDE - 1`` words.  Each
-hit aligns an item with a place in a document.  There the two are compared word by word,
-and the values in the slots must map one to one: a name that the question repeats must be
+Every ``WIDTH``-word window of a benchmark template is joined with every window of the
+documents, which finds any shared run of ``WIDTH`` words.  Each hit aligns an item with a
+place in a document.  There the two are compared word by word, and the values in the slots must map one to one: a name that the question repeats must be
 repeated in the document as well.
 
 Only DataFrame functions are used.
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 
 from matchguard.llm import frames
 
-WIDTH, STRIDE = 5, 4
+WIDTH = 5
+#: Words of the shortest item that is searched; fewer are too few to tell from chance.
+SHORTEST = 8
 #: Share of an item's words that must agree at one place.
 COVERAGE = 0.6
 UNITS = ("mm cm dm m km in ft yd mi g kg mg t lb oz l ml cl s sec min h hr hours hour minutes minute seconds days day"
@@ -40,11 +41,13 @@ def _template(text: Column) -> Column:
     return _words(F.lower(text))
 
 
-def _windows(template: Column, stride: int) -> Column:
-    """Positions and hashes of windows, none if there are too few words."""
-    last = F.size(template) - WIDTH
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride)))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(template, i + 1, WIDTH)).alias("window")))
+def _windows(df: DataFrame, *keys: str) -> DataFrame:
+    """The keys with position and hash of every window of ``template``, none if there are too few words."""
+    last = F.size("template") - WIDTH
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
+    # Hashed after the explode, where Spark compiles it; within a lambda it would be interpreted.
+    return (df.select(*keys, "template", F.explode_outer(starts).alias("at")).where("at is not null")
+            .select(*keys, "at", F.xxhash64(F.slice("template", F.col("at") + 1, WIDTH)).alias("window")))
 
 
 def _count(flags: Column) -> Column:
@@ -57,19 +60,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns doc_id, text_id
     (xxhash64 of the text), item_id, n_words of the item, n_matched of them in the best
     place, and changed_slots, the slot values that differ there.  Null and empty texts hold
-    nothing; items of fewer than ``WIDTH + STRIDE - 1`` words are too short to tell from
-    chance and are not searched.  Rows that repeat give one pair.
+    nothing; items of fewer than ``SHORTEST`` words are not searched.  Rows that repeat give
+    one pair.
     """
     items = frames.small(benchmark.where("text is not null").select("item_id", "text").distinct()
                          .select("item_id", F.xxhash64("item_id", "text").alias("item"), _words(F.col("text")).alias("item_words"),
                                  _template(F.col("text")).alias("item_template"))
-                         .where(F.size("item_words") >= WIDTH + STRIDE - 1), ("item_words", "item_template"))
-    wanted = frames.small(items.select("item", F.inline(_windows(F.col("item_template"), 1)))
+                         .where(F.size("item_words") >= SHORTEST), ("item_words", "item_template"))
+    wanted = frames.small(_windows(items.withColumnRenamed("item_template", "template"), "item")
                           .withColumnRenamed("at", "item_at").distinct())
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     # The template is a column of its own, so that it is made once for all windows of a text.
-    hits = (texts.select("doc_id", "text_id", _template(F.col("text")).alias("template"))
-            .select("doc_id", "text_id", F.inline(_windows(F.col("template"), STRIDE)))
+    hits = (_windows(texts.select("doc_id", "text_id", _template(F.col("text")).alias("template")), "doc_id", "text_id")
             .join(wanted, "window")
             .groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("item", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places"))
             .withColumnsRenamed({"doc_id": "hit_doc", "text_id": "hit_text"}))
