@@ -4,15 +4,17 @@ Both sides are brought to templates, word by word: a number becomes ``#``, a kno
 after a number ``~``, a capitalised word within a sentence ``@``, all else lower case.
 Every ``WIDTH``-word window of a benchmark template is joined with every window of the
 documents, which finds any shared run of ``WIDTH`` words.  Each hit aligns an item with a
-place in a document.  There the two are compared word by word, and the values in the slots must map one to one: a name that the question repeats must be
-repeated in the document as well.
+place in a document.  There the two are compared word by word.  What agrees at places close
+to each other is added up, as a word more or less shifts the rest of a question.  The values
+in the slots must map one to one: a name that the question repeats must be repeated in the
+document as well.
 
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchguard.llm import frames
@@ -54,6 +56,33 @@ def _count(flags: Column) -> Column:
     return F.size(F.filter(flags, lambda x: x))
 
 
+def _one_to_one(slots: str) -> Column:
+    return ((F.size(F.array_distinct(F.col(f"{slots}.doc"))) == F.size(slots))
+            & (F.size(F.array_distinct(F.col(f"{slots}.item"))) == F.size(slots)))
+
+
+def _together(placed: DataFrame) -> DataFrame:
+    """The words of an item that agree at one shift or at several close ones, one row each.
+
+    As many words may be added or missing as ``COVERAGE`` lets differ.  Stretches of twice
+    that many shifts, each overlapping the next by half, hold any such shifts together.  A
+    word that agrees at several shifts is taken from the longest run of agreeing words.
+    Shifts that suffice alone are a place of their own too.
+    """
+    enough = COVERAGE * F.col("n_words")
+    part = F.floor(F.col("shift") / F.greatest(F.lit(1), F.floor(F.col("n_words") - enough)))
+    place = lambda alone, at: F.struct(F.lit(alone).alias("alone"), at.cast("long").alias("at"))
+    places = F.array(F.when(F.size("aligned") >= enough, place(True, F.col("shift"))), place(False, part), place(False, part - 1))
+    group = ["doc_id", "text_id", "item", "place"]
+    words = (placed.withColumn("place", F.explode(places)).where("place is not null")
+             .withColumn("all", F.sum(F.size("aligned")).over(Window.partitionBy(*group))).where(F.col("all") >= enough)
+             .select(*group, "item_id", "n_words", "shift", F.inline("aligned")))
+    run = F.col("at") - F.row_number().over(Window.partitionBy(*group, "shift").orderBy("at"))
+    return (words.withColumn("run", run).withColumn("run", F.count("*").over(Window.partitionBy(*group, "shift", "run")))
+            .groupBy(*group, "item_id", "n_words", "at").agg(F.max(F.struct("run", "shift", "slot")).alias("word"))
+            .select(*group, "item_id", "n_words", "at", "word.run", "word.slot"))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
@@ -86,17 +115,18 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .select("doc_id", "text_id", "places", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("template"))
               .select("doc_id", "text_id", "words", "template", F.inline("places"))
               .join(items, "item")
-              .select("doc_id", "text_id", "item_id", F.size("item_words").cast("long").alias("n_words"),
+              .select("doc_id", "text_id", "item_id", "item", "shift", F.size("item_words").cast("long").alias("n_words"), skipped.alias("skipped"),
                       F.arrays_zip(cut(F.col("words")).alias("word"), cut(F.col("template")).alias("template"),
                                    cut_item(F.col("item_words")).alias("item_word"),
                                    cut_item(F.col("item_template")).alias("item_template")).alias("aligned"))
-              .withColumn("aligned", F.filter("aligned", lambda x: x["template"] == x["item_template"])))
-    slots = F.array_distinct(F.transform(F.filter("aligned", lambda x: x["template"].rlike("[#~@]")),
-                                         lambda x: F.struct(value(x["word"]).alias("doc"), value(x["item_word"]).alias("item"))))
-    one_to_one = ((F.size(F.array_distinct(F.col("slots.doc"))) == F.size("slots"))
-                  & (F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots")))
-    return (placed.withColumn("n_matched", F.size("aligned").cast("long")).where(F.col("n_matched") >= COVERAGE * F.col("n_words"))
-            .withColumn("slots", slots).where(one_to_one)
+              .withColumn("aligned", F.filter(F.transform("aligned", lambda x, i: F.when(x["template"] == x["item_template"], F.struct(
+                  (i + F.col("skipped")).alias("at"),
+                  F.when(x["template"].rlike("[#~@]"), F.struct(value(x["word"]).alias("doc"), value(x["item_word"]).alias("item"))).alias("slot")))),
+                  lambda x: x.isNotNull())))
+    return (_together(placed)
+            .groupBy("doc_id", "text_id", "item_id", "item", "n_words", "place")
+            .agg(F.count("*").alias("n_matched"), F.collect_set("slot").alias("slots"))
+            .where(F.col("n_matched") >= COVERAGE * F.col("n_words")).where(_one_to_one("slots"))
             .withColumn("changed", _count(F.transform("slots", lambda x: x["doc"] != x["item"])).cast("long"))
             .groupBy("doc_id", "text_id", "item_id")
             .agg(F.max(F.struct("n_matched", -F.col("changed"), "n_words")).alias("best"))
