@@ -5,9 +5,10 @@ after a number ``~``, a capitalised word within a sentence ``@``, all else lower
 Every ``WIDTH``-word window of a benchmark template is joined with every window of the
 documents, which finds any shared run of ``WIDTH`` words.  Each hit aligns an item with a
 place in a document.  There the two are compared word by word.  What agrees at places close
-to each other is added up, as a word more or less shifts the rest of a question.  The values
-in the slots must map one to one: a name that the question repeats must be repeated in the
-document as well.
+to each other is added up, as a word more or less shifts the rest of a question.  Names
+must map one to one: a name that the question repeats must be repeated in the document as
+well.  Numbers and units may change freely, and where nearly all words are copied as they
+are, names may too.
 
 Only DataFrame functions are used.
 """
@@ -24,6 +25,8 @@ WIDTH = 5
 SHORTEST = 8
 #: Share of an item's words that must agree at one place.
 COVERAGE = 0.6
+#: Share of an item's words that, copied unchanged, make a copy whatever happened to its names.
+VERBATIM = 0.8
 UNITS = ("mm cm dm m km in ft yd mi g kg mg t lb oz l ml cl s sec min h hr hours hour minutes minute seconds days day"
          " weeks week months month years year % $ € £ usd eur dollars euros cents mph kmh w kw v a hz k c f")
 
@@ -56,9 +59,9 @@ def _count(flags: Column) -> Column:
     return F.size(F.filter(flags, lambda x: x))
 
 
-def _one_to_one(slots: str) -> Column:
-    return ((F.size(F.array_distinct(F.col(f"{slots}.doc"))) == F.size(slots))
-            & (F.size(F.array_distinct(F.col(f"{slots}.item"))) == F.size(slots)))
+def _one_to_one(pairs: str) -> Column:
+    return ((F.size(F.array_distinct(F.col(f"{pairs}.doc"))) == F.size(pairs))
+            & (F.size(F.array_distinct(F.col(f"{pairs}.item"))) == F.size(pairs)))
 
 
 def _together(placed: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ def _together(placed: DataFrame) -> DataFrame:
              .select(*group, "item_id", "n_words", "shift", F.inline("aligned")))
     run = F.col("at") - F.row_number().over(Window.partitionBy(*group, "shift").orderBy("at"))
     return (words.withColumn("run", run).withColumn("run", F.count("*").over(Window.partitionBy(*group, "shift", "run")))
-            .groupBy(*group, "item_id", "n_words", "at").agg(F.max(F.struct("run", "shift", "slot")).alias("word"))
-            .select(*group, "item_id", "n_words", "at", "word.run", "word.slot"))
+            .groupBy(*group, "item_id", "n_words", "at").agg(F.max(F.struct("run", "shift", "same", "name", "slot")).alias("word"))
+            .select(*group, "item_id", "n_words", "word.same", "word.name", "word.slot"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -120,13 +123,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                    cut_item(F.col("item_words")).alias("item_word"),
                                    cut_item(F.col("item_template")).alias("item_template")).alias("aligned"))
               .withColumn("aligned", F.filter(F.transform("aligned", lambda x, i: F.when(x["template"] == x["item_template"], F.struct(
-                  (i + F.col("skipped")).alias("at"),
+                  (i + F.col("skipped")).alias("at"), (F.lower(x["word"]) == F.lower(x["item_word"])).alias("same"), x["template"].contains("@").alias("name"),
                   F.when(x["template"].rlike("[#~@]"), F.struct(value(x["word"]).alias("doc"), value(x["item_word"]).alias("item"))).alias("slot")))),
                   lambda x: x.isNotNull())))
     return (_together(placed)
             .groupBy("doc_id", "text_id", "item_id", "item", "n_words", "place")
-            .agg(F.count("*").alias("n_matched"), F.collect_set("slot").alias("slots"))
-            .where(F.col("n_matched") >= COVERAGE * F.col("n_words")).where(_one_to_one("slots"))
+            .agg(F.count("*").alias("n_matched"), F.count_if("same").alias("n_same"), F.collect_set("slot").alias("slots"),
+                 F.collect_set(F.when(F.col("name"), F.col("slot"))).alias("names"))
+            .where(F.col("n_matched") >= COVERAGE * F.col("n_words"))
+            .where(_one_to_one("names") | (F.col("n_same") >= VERBATIM * F.col("n_words")))
             .withColumn("changed", _count(F.transform("slots", lambda x: x["doc"] != x["item"])).cast("long"))
             .groupBy("doc_id", "text_id", "item_id")
             .agg(F.max(F.struct("n_matched", -F.col("changed"), "n_words")).alias("best"))
