@@ -1,14 +1,17 @@
 """Benchmark questions in documents, also with other numbers, names or units.
 
 Both sides are brought to templates, word by word: a number becomes ``#``, a known unit
-after a number ``~``, a capitalised word within a sentence ``@``, all else lower case.
+after a number ``~``, a capitalised word ``@``, all else lower case.  Benchmark templates are
+also searched with the names, or the first words of sentences, in lower case, for documents
+that write them so.
 Every ``WIDTH``-word window of a benchmark template is joined with every window of the
 documents, which finds any shared run of ``WIDTH`` words.  Each hit aligns an item with a
 place in a document.  There the two are compared word by word.  What agrees at places close
 to each other is added up, as a word more or less shifts the rest of a question.  Names
 must map one to one: a name that the question repeats must be repeated in the document as
 well.  Numbers and units may change freely, and where nearly all words are copied as they
-are, names may too.
+are, names may too.  The first word of a sentence may be a name or not: changed, it agrees
+only if it maps one to one, and never rules out a place.
 
 Only DataFrame functions are used.
 """
@@ -31,6 +34,9 @@ UNITS = ("mm cm dm m km in ft yd mi g kg mg t lb oz l ml cl s sec min h hr hours
          " weeks week months month years year % $ € £ usd eur dollars euros cents mph kmh w kw v a hz k c f")
 
 _SPACE = "[ \\t-\\r]+"
+_NAME = "\\p{Lu}\\p{Ll}[\\p{L}\\-']*"
+#: Capitalised words: all, and those within a sentence.
+_ANY, _WITHIN = f"(?<![^ \\t-\\r(\\[\"“„«]){_NAME}", f"(?<=[\\p{{L}}#~@,;][ \\t-\\r]){_NAME}"
 _UNIT = "|".join(sorted((u if u.isalpha() else f"\\{u}" if u in "$" else u for u in UNITS.split()), key=len, reverse=True))
 
 
@@ -38,12 +44,11 @@ def _words(text: Column) -> Column:
     return F.split(F.regexp_replace(text, f"^{_SPACE}|{_SPACE}$", ""), _SPACE)
 
 
-def _template(text: Column) -> Column:
-    """The words of a text as templates; as many as its plain words."""
+def _template(text: Column, names: str | None = _ANY) -> Column:
+    """The words of a text as templates, ``names`` being replaced; as many as its plain words."""
     text = F.regexp_replace(text, "[0-9]+(?:[.,:/][0-9]+)*", "#")
     text = F.regexp_replace(text, f"(#{_SPACE}|#)(?:(?i){_UNIT})(?![\\p{{L}}0-9])", "$1~")
-    text = F.regexp_replace(text, "(?<=[\\p{L}#~@,;][ \\t-\\r])\\p{Lu}\\p{Ll}[\\p{L}\\-']*", "@")
-    return _words(F.lower(text))
+    return _words(F.lower(F.regexp_replace(text, names, "@") if names else text))
 
 
 def _windows(df: DataFrame, *keys: str) -> DataFrame:
@@ -82,8 +87,8 @@ def _together(placed: DataFrame) -> DataFrame:
              .select(*group, "item_id", "n_words", "shift", F.inline("aligned")))
     run = F.col("at") - F.row_number().over(Window.partitionBy(*group, "shift").orderBy("at"))
     return (words.withColumn("run", run).withColumn("run", F.count("*").over(Window.partitionBy(*group, "shift", "run")))
-            .groupBy(*group, "item_id", "n_words", "at").agg(F.max(F.struct("run", "shift", "same", "name", "slot")).alias("word"))
-            .select(*group, "item_id", "n_words", "word.same", "word.name", "word.slot"))
+            .groupBy(*group, "item_id", "n_words", "at").agg(F.max(F.struct("run", "shift", "same", "name", "sure", "slot")).alias("word"))
+            .select(*group, "item_id", "n_words", "word.same", "word.name", "word.sure", "word.slot"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -97,9 +102,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = frames.small(benchmark.where("text is not null").select("item_id", "text").distinct()
                          .select("item_id", F.xxhash64("item_id", "text").alias("item"), _words(F.col("text")).alias("item_words"),
-                                 _template(F.col("text")).alias("item_template"))
-                         .where(F.size("item_words") >= SHORTEST), ("item_words", "item_template"))
-    wanted = frames.small(_windows(items.withColumnRenamed("item_template", "template"), "item")
+                                 _template(F.col("text")).alias("item_template"), _template(F.col("text"), _WITHIN).alias("item_within"),
+                                 _template(F.col("text"), None).alias("item_plain"))
+                         .where(F.size("item_words") >= SHORTEST), ("item_words", "item_template", "item_within", "item_plain"))
+    written = items.select("item", F.explode(F.array("item_template", "item_within", "item_plain")).alias("template"))
+    wanted = frames.small(_windows(written, "item")
                           .withColumnRenamed("at", "item_at").distinct())
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     # The template is a column of its own, so that it is made once for all windows of a text.
@@ -113,25 +120,36 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     cut = lambda c: F.slice(c, F.greatest("shift", F.lit(0)) + 1, F.size("item_words") - skipped)
     cut_item = lambda c: F.slice(c, skipped + 1, F.greatest(F.size("item_words") - skipped, F.lit(0)))
     value = lambda w: F.regexp_replace(F.lower(w), "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$", "")
+    same = lambda x: F.lower(x["word"]) == F.lower(x["item_word"])
     placed = (texts.join(hits, F.col("doc_id").eqNullSafe(F.col("hit_doc")) & (F.col("text_id") == F.col("hit_text")))
               .dropDuplicates(["doc_id", "text_id"])
-              .select("doc_id", "text_id", "places", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("template"))
-              .select("doc_id", "text_id", "words", "template", F.inline("places"))
+              .select("doc_id", "text_id", "places", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("template"),
+                      _template(F.col("text"), _WITHIN).alias("within"))
+              .select("doc_id", "text_id", "words", "template", "within", F.inline("places"))
               .join(items, "item")
               .select("doc_id", "text_id", "item_id", "item", "shift", F.size("item_words").cast("long").alias("n_words"), skipped.alias("skipped"),
-                      F.arrays_zip(cut(F.col("words")).alias("word"), cut(F.col("template")).alias("template"),
-                                   cut_item(F.col("item_words")).alias("item_word"),
-                                   cut_item(F.col("item_template")).alias("item_template")).alias("aligned"))
-              .withColumn("aligned", F.filter(F.transform("aligned", lambda x, i: F.when(x["template"] == x["item_template"], F.struct(
-                  (i + F.col("skipped")).alias("at"), (F.lower(x["word"]) == F.lower(x["item_word"])).alias("same"), x["template"].contains("@").alias("name"),
-                  F.when(x["template"].rlike("[#~@]"), F.struct(value(x["word"]).alias("doc"), value(x["item_word"]).alias("item"))).alias("slot")))),
+                      F.arrays_zip(cut(F.col("words")).alias("word"), cut(F.col("template")).alias("template"), cut(F.col("within")).alias("within"),
+                                   cut_item(F.col("item_words")).alias("item_word"), cut_item(F.col("item_template")).alias("item_template"),
+                                   cut_item(F.col("item_within")).alias("item_within")).alias("aligned"))
+              .withColumn("aligned", F.filter(F.transform("aligned", lambda x, i: F.when(
+                  (x["template"] == x["item_template"]) | same(x), F.struct(
+                      (i + F.col("skipped")).alias("at"), same(x).alias("same"),
+                      (x["template"].contains("@") & x["item_template"].contains("@")).alias("name"),
+                      (x["within"].contains("@") & x["item_within"].contains("@")).alias("sure"),
+                      F.when(x["item_template"].rlike("[#~@]"), F.struct(value(x["word"]).alias("doc"), value(x["item_word"]).alias("item"))).alias("slot")))),
                   lambda x: x.isNotNull())))
+    # First words of sentences that were changed, but not one to one, do not agree.
+    astray = F.filter("starts", lambda x: F.exists("names", lambda y: (x["doc"] == y["doc"]) != (x["item"] == y["item"])))
     return (_together(placed)
             .groupBy("doc_id", "text_id", "item_id", "item", "n_words", "place")
             .agg(F.count("*").alias("n_matched"), F.count_if("same").alias("n_same"), F.collect_set("slot").alias("slots"),
-                 F.collect_set(F.when(F.col("name"), F.col("slot"))).alias("names"))
+                 F.collect_set(F.when(F.col("name"), F.col("slot"))).alias("names"),
+                 F.collect_set(F.when(F.col("sure"), F.col("slot"))).alias("sure"),
+                 F.collect_list(F.when(F.col("name") & ~F.col("sure") & ~F.col("same"), F.col("slot"))).alias("starts"))
+            .withColumn("astray", astray).withColumn("n_matched", F.col("n_matched") - F.size("astray"))
+            .withColumn("slots", F.array_except("slots", "astray"))
             .where(F.col("n_matched") >= COVERAGE * F.col("n_words"))
-            .where(_one_to_one("names") | (F.col("n_same") >= VERBATIM * F.col("n_words")))
+            .where(_one_to_one("sure") | (F.col("n_same") >= VERBATIM * F.col("n_words")))
             .withColumn("changed", _count(F.transform("slots", lambda x: x["doc"] != x["item"])).cast("long"))
             .groupBy("doc_id", "text_id", "item_id")
             .agg(F.max(F.struct("n_matched", -F.col("changed"), "n_words")).alias("best"))
