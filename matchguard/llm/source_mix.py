@@ -4,7 +4,8 @@ A document may belong to several sources.  Documents of the same sources form a
 only the patterns' sizes reach the Spark driver.  A minimum-cost flow routes their words to
 the sources' targets, where using a pattern once is free and each repetition costs more
 than the one before.  Which documents a pattern gives for a part of a pass is drawn by a
-seeded hash, so reruns agree.
+seeded hash, so reruns agree.  Documents with more than a ``LONG``-th of a pattern's words are
+tried first, while there is most room; the others then fill what is left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ REPEATS = 3
 #: Sets of sources that the flow is solved for; more are an error, as the driver holds them.
 PATTERNS = 200_000
 BUCKET = 1000
+LONG = 100
 WORD = "[^\\x20\\x09-\\x0D]+"
 _NULL, _NAMED = "~", "="   # sorts the source without a name last
 
@@ -95,13 +97,13 @@ def route(patterns: list[tuple[tuple[str, ...], int]], wanted: dict[str, float],
 
 
 def _fill(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Documents of one bucket, in drawn order, that still fit in the words left."""
+    """Which documents of one bucket, in drawn order, still fit in the words left."""
     bucket = bucket.sort_values(["draw", "size"])
     left, taken = bucket["left"].iloc[0], []
     for size in bucket["size"]:
         taken.append(size <= left)
         left -= size * taken[-1]
-    return bucket.loc[taken, ["draw", "size"]].rename(columns={"draw": "picked", "size": "picked_size"})
+    return bucket.assign(taken=taken)[["number", "draw", "size", "taken"]]
 
 
 def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, repeats: int = REPEATS) -> tuple[DataFrame, dict]:
@@ -134,27 +136,33 @@ def mix(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, re
     used = route([(tuple(g.pattern), g["size"]) for g in groups], wanted, repeats)
 
     plan = []
-    for g, amount in zip(groups, used):
+    for number, (g, amount) in enumerate(zip(groups, used)):
         whole = min(repeats, int(amount / g["size"] + 1e-9)) if g["size"] else 0
         buckets = max(1, g.n // max(BUCKET, int(g.n ** 0.5)))
-        plan.append((g.pattern, whole, max(0.0, amount - whole * g["size"]), buckets))
+        # A single bucket is tried as a whole anyway.
+        plan.append((g.pattern, number, whole, max(0.0, amount - whole * g["size"]), buckets, g["size"] / LONG if buckets > 1 else float("inf")))
     spark = docs.sparkSession
-    plan = F.broadcast(spark.createDataFrame(plan, "pattern array<string>, whole int, rest double, buckets long"))
+    plan = F.broadcast(spark.createDataFrame(plan, "pattern array<string>, number int, whole int, rest double, buckets long, long double"))
     bucket = F.pmod("draw", "buckets")
-    drawn = sizes.where("size > 0").join(plan, "pattern").where("rest > 0").withColumn("bucket", bucket)
-    filled = (drawn.groupBy("pattern", "rest", "bucket").agg(F.sum("size").alias("words"))
-              .withColumn("before", F.expr("sum(words) over (partition by pattern order by bucket) - words"))
+    drawn = materialize(sizes.where("size > 0").join(plan, "pattern").where("rest > 0")
+                        .groupBy("number", "draw", "rest", "buckets", "long").agg(F.sum("size").alias("size"))
+                        .withColumn("bucket", bucket))
+    ship_package(spark)
+    fill = lambda df: df.select("number", "draw", "size", "left").groupBy("number").applyInPandas(_fill, "number int, draw long, size long, taken boolean")
+    first = materialize(fill(drawn.where("size > long").withColumn("left", F.col("rest"))))    # fewer than LONG for each pattern
+    room = F.broadcast(first.where("taken").groupBy("number").agg(F.sum("size").alias("used")))
+    others = drawn.where("size <= long")
+    filled = (others.groupBy("number", "rest", "bucket").agg(F.sum("size").alias("words"))
+              .join(room, "number", "left").withColumn("rest", F.col("rest") - F.coalesce("used", F.lit(0)))
+              .withColumn("before", F.expr("sum(words) over (partition by number order by bucket) - words"))
               .where("before <= rest and before + words > rest")
-              .select("pattern", F.col("bucket").alias("last"), (F.col("rest") - F.col("before")).alias("left")))
+              .select("number", F.col("bucket").alias("last"), (F.col("rest") - F.col("before")).alias("left")))
     filled = F.broadcast(materialize(filled))    # one row for each pattern at most
-    ship_package(spark)
-    picks = (drawn.join(filled, "pattern").where("bucket = last")
-             .groupBy("pattern", "draw", "left").agg(F.sum("size").alias("size"))
-             .groupBy("pattern").applyInPandas(_fill, "picked long, picked_size long"))
-    picks = frames.small(picks.select("picked").distinct())
-    more = F.when(F.col("rest") <= 0, False).otherwise((F.col("bucket") < F.coalesce("last", "buckets")) | F.col("picked").isNotNull())
-    chosen = (rows.join(plan, "pattern").withColumn("bucket", bucket).join(filled, "pattern", "left")
-              .join(picks, (F.col("draw") == F.col("picked")) & (F.col("bucket") == F.col("last")), "left")
+    tried = first.unionByName(fill(others.join(filled, "number").where("bucket = last")))
+    tried = frames.small(tried.select(F.col("number").alias("tried"), F.col("draw").alias("tried_draw"), "taken"))
+    more = (F.col("rest") > 0) & F.coalesce("taken", F.col("bucket") < F.coalesce("last", "buckets"))
+    chosen = (rows.join(plan, "pattern").withColumn("bucket", bucket).join(filled, "number", "left")
+              .join(tried, (F.col("number") == F.col("tried")) & (F.col("draw") == F.col("tried_draw")), "left")
               .select("row.*", "size", (F.col("whole") + (more & (F.col("size") > 0)).cast("int")).alias("copies")))
     return chosen, {s: (by_source[s], wanted[s]) for s in wanted}
 

@@ -46,3 +46,14 @@ def test_shared_documents_serve_either_source(spark):
         copies[str(r.sources)] += r.copies
     assert copies["[]"] == copies["None"] == 0 and set(known) == {"=a", "=b", "~"}
     assert 10 * sum(copies.values()) == pytest.approx(sum(t for _, t in known.values()), rel=0.02)
+
+
+def test_a_very_long_document_leaves_no_gap(spark):
+    """Whether it fits or not, and wherever it is drawn."""
+    rows = spark.range(5000).selectExpr("id as doc_id", "repeat('w ', 30) as text", "array('a') as sources")
+    rows = rows.unionByName(spark.range(1).selectExpr("-1L as doc_id", "repeat('w ', 100000) as text", "array('a') as sources"))
+    rows = rows.unionByName(spark.range(1).selectExpr("-2L as doc_id", "repeat('w ', 130000) as text", "array('b') as sources"))
+    for seed in range(3):
+        mixed, known = source_mix.mix(rows, seed, weights=(7, 12))
+        taken = mixed.where("sources[0] = 'a'").selectExpr("sum(size * copies)").first()[0]
+        assert known["=a"][1] < 150_000 and taken == pytest.approx(known["=a"][1], rel=0.01)
