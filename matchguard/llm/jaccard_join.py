@@ -11,7 +11,8 @@ least ``SIMILARITY``.  The join finds the connected groups of linked texts.
    parts are certain to share a signature.  A pair at exactly the threshold shares none
    with a chance of 1.4e-9, and less the more similar it is.
 3. Among classes with one signature, those of fitting size and similar sketches are
-   joined into candidate groups, a superset of the linked groups.
+   joined into candidate groups.  The sketches of a pair at exactly the threshold
+   differ too much with a chance of 1.7e-8, so 1.8e-8 of such pairs are missed in all.
 4. Within a candidate group the full shingle sets are compared exactly.
 
 Signature and candidate groups of any size are handled: beyond a limit a group is
