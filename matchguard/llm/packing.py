@@ -28,7 +28,7 @@ from matchguard.session import materialize
 CAPACITY = 2048
 END = 0
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose tokens a task remembers.
+#: Words whose tokens a worker process remembers.
 REMEMBERED = 1 << 20
 
 
@@ -38,6 +38,16 @@ class Encoder:
     Only for vocabularies whose tokens never reach across white space.
     """
 
+    _built: dict[int, Encoder] = {}
+
+    @classmethod
+    def of(cls, vocabulary: str) -> Encoder:
+        """One encoder for each worker process, which later tasks use on."""
+        key = hash(vocabulary)
+        if key not in cls._built:
+            cls._built[key] = cls(vocabulary)
+        return cls._built[key]
+
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         if self._encode(["a b, c\n\td"])[0] != [i for ids in self._encode(["a", "b,", "c", "d"]) for i in ids]:
@@ -88,7 +98,7 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, capacity: int = CAPACITY
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        encoder = Encoder(vocabulary.value)
+        encoder = Encoder.of(vocabulary.value)
         for batch in batches:
             for block in words.texts(batch.column("text")):
                 ids, stops = encoder.encode(block)
