@@ -175,10 +175,10 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
              .withColumn("cut", F.array_min("cuts"))
              .select("lang", F.concat_ws(" ", "word_a", "word_b", "word_c").alias("phrase"), F.col("n").alias("a"), "cut.l", "cut.r", "cut.score"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (two.unionByName(three).withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    return (two.unionByName(three).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .join(F.broadcast(totals.withColumnRenamed("lang", "of")) if totals.count() <= SENT_WORDS else totals.withColumnRenamed("lang", "of"),
                   F.col("lang") == F.col("of"))
-            .select("lang", "rank", "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
+            .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("words").alias("n"), "score"))
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
