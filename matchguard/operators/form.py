@@ -8,18 +8,20 @@ the running goal averages.
 Skew-safe running state
 -----------------------
 A window over ``partitionBy(team)`` puts a team's whole history into one
-task, so a hot team stalls the stage.  Instead history rows are split into
-*chunks* of equal ``(partition, order value)`` -- a team's matches of one
-kick-off day.  Three steps then give the same result as a sequential loop:
-
-1. A window inside each chunk gives the state contributed by earlier rows of
-   the same chunk (bounded by one day's matches of one team).
-2. A ``groupBy`` summarizes each chunk (rows, goals, trailing win/loss runs,
-   last five outcomes) and a window over the *chunk summaries* of a team
-   carries state from earlier chunks.  Its size is bounded by the number of
-   distinct days, not by the number of rows.
-3. An equi-join on the chunk key combines the carried state with the
-   in-chunk prefix.
+task, so a hot team, or a feed in which most matches have no date, stalls the stage.
+Instead all history rows are put in order across the cluster and stored.  Each stored
+partition cuts the histories into *blocks*, whose size is that of a partition
+whatever teams and days the rows belong to.  Three steps then give the same result as
+a sequential loop:
+
+1. A window inside each block gives the state contributed by its earlier rows.
+2. A ``groupBy`` summarizes each block (rows, goals, trailing win/loss runs,
+   last five outcomes) and a window over a team's few *block summaries*
+   carries state from earlier blocks.
+3. A join on the block combines the carried state with that of step 1.
+
+Summaries add up, so a state stored earlier can stand for all rows before it.
+:func:`refreshed_history` uses this to recompute only what a change reaches.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from matchguard.session import materialize
 
 FORM_COLUMNS = (
     "home_form_last5", "away_form_last5", "home_win_streak", "away_loss_streak",
@@ -76,31 +79,35 @@ def team_match_history(matches: DataFrame, order_col: str = "date",
     return m.select("match_id", "ord", *extra_partition, F.inline(sides))
 
 
-def running_form(history: DataFrame, partition: list[str]) -> tuple[DataFrame, DataFrame]:
-    """State before every history row, and the chunk-level carried state.
+def running_form(history: DataFrame, partition: list[str],
+                 before: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """State before every history row, and the block-level carried state.
 
     ``history`` has ``partition`` columns, ``ord`` (non-null), ``match_id``,
-    ``side_ord``, ``outcome``, ``gf`` and ``ga``.  Returns ``(rows, chunks)``:
-    rows carry ``prior_n``, ``prior_gf``, ``prior_ga``, ``win_streak``,
-    ``loss_streak`` and ``last5``; chunks carry the state *after* each chunk
-    (``after_*`` columns) for end-of-partition summaries.
+    ``side_ord``, ``outcome``, ``gf`` and ``ga``.  Returns ``(rows, blocks)``:
+    rows carry ``prior_matches``, ``prior_gf_total``, ``prior_ga_total``, ``win_streak``,
+    ``loss_streak`` and ``last5``; blocks carry the state *after* each block
+    (``after_*`` columns) for end-of-partition summaries.  ``before`` holds states to start
+    from, as :func:`state_after` gives them.
     """
-    chunk = [*partition, "ord"]
-    w_in = Window.partitionBy(*chunk).orderBy("match_id", "side_ord")
-    before = w_in.rowsBetween(Window.unboundedPreceding, -1)
-    rows = history.select(
+    chunk = [*partition, "block"]
+    ordered = history.repartitionByRange(*partition, "ord", "match_id", "side_ord")
+    stored = materialize(ordered.withColumn("block", F.spark_partition_id()))
+    w_in = Window.partitionBy(*chunk).orderBy("ord", "match_id", "side_ord")
+    before_row = w_in.rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored.select(
         "*",
         F.row_number().over(w_in).alias("rn"),
         F.count(F.lit(1)).over(Window.partitionBy(*chunk)).alias("chunk_n"),
-        F.coalesce(F.sum("gf").over(before), F.lit(0)).alias("in_gf"),
-        F.coalesce(F.sum("ga").over(before), F.lit(0)).alias("in_ga"),
+        F.coalesce(F.sum("gf").over(before_row), F.lit(0)).alias("in_gf"),
+        F.coalesce(F.sum("ga").over(before_row), F.lit(0)).alias("in_ga"),
         F.concat_ws("", F.collect_list("outcome").over(w_in.rowsBetween(-5, -1))).alias("in_last5"),
     )
-    # Positions of the latest non-W / non-L row before this one, inside the chunk.
+    # Positions of the latest non-W / non-L row before this one, inside the block.
     rows = rows.select(
         "*",
-        F.max(F.when(F.col("outcome") != "W", F.col("rn"))).over(before).alias("in_non_w"),
-        F.max(F.when(F.col("outcome") != "L", F.col("rn"))).over(before).alias("in_non_l"),
+        F.max(F.when(F.col("outcome") != "W", F.col("rn"))).over(before_row).alias("in_non_w"),
+        F.max(F.when(F.col("outcome") != "L", F.col("rn"))).over(before_row).alias("in_non_l"),
     )
 
     chunks = rows.groupBy(*chunk).agg(
@@ -118,9 +125,11 @@ def running_form(history: DataFrame, partition: list[str]) -> tuple[DataFrame, D
         "trail_l": F.col("n") - F.coalesce(F.col("non_l"), F.lit(0)),
         "all_w": F.col("non_w").isNull(),
         "all_l": F.col("non_l").isNull(),
-    })
+    }).drop("non_w", "non_l")
+    if before is not None:
+        chunks = chunks.unionByName(before.withColumn("block", F.lit(-1)))
 
-    w_team = Window.partitionBy(*partition).orderBy("ord")
+    w_team = Window.partitionBy(*partition).orderBy("block")
     prior = w_team.rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(
         "*",
@@ -172,6 +181,45 @@ def running_form(history: DataFrame, partition: list[str]) -> tuple[DataFrame, D
     return out, chunks
 
 
+def state_after(rows: DataFrame, partition: list[str]) -> DataFrame:
+    """The state after the last of ``rows``, as returned by :func:`running_form`, per partition."""
+    last = rows.groupBy(*partition).agg(F.max_by(
+        F.struct("prior_matches", "prior_gf_total", "prior_ga_total", "win_streak", "loss_streak", "last5", "outcome", "gf", "ga"),
+        F.struct("ord", "match_id", "side_ord")).alias("s")).select(*partition, "s.*")
+    run = lambda streak, outcome: F.when(F.col("outcome") == outcome, F.col(streak) + 1).otherwise(0).cast("long")
+    return last.select(*partition, (F.col("prior_matches") + 1).alias("n"), (F.col("prior_gf_total") + F.col("gf")).alias("gf"),
+                       (F.col("prior_ga_total") + F.col("ga")).alias("ga"), F.expr("right(concat(last5, outcome), 5)").alias("tail"),
+                       run("win_streak", "W").alias("trail_w"), run("loss_streak", "L").alias("trail_l")).withColumns(
+        {"all_w": F.col("trail_w") == F.col("n"), "all_l": F.col("trail_l") == F.col("n")})
+
+
+def refreshed_history(matches: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Every side's running state over ``matches``, reusing what ``stored`` holds of it.
+
+    ``stored`` is an earlier result, or None.  Checksums of each team's history, and then of the
+    days of those teams that differ, find the first day on which a team's matches were
+    added, changed or withdrawn.  Rows before it are taken from ``stored``, and only the later
+    ones are computed, from the state stored there.
+    """
+    history = team_match_history(matches)
+    if stored is None:
+        return running_form(history, ["team"])[0]
+
+    def changed(new: DataFrame, old: DataFrame, *keys: str) -> DataFrame:
+        content = F.sum(F.xxhash64("ord", "match_id", "side_ord", "outcome", "gf", "ga").cast("decimal(20,0)"))
+        sums = [rows.groupBy(*keys).agg(content.alias(name)) for rows, name in ((new, "now"), (old, "then"))]
+        return sums[0].join(sums[1], list(keys), "full").where(~F.col("now").eqNullSafe(F.col("then"))).select(*keys)
+
+    teams = materialize(changed(history, stored, "team"))
+    affected = [rows.join(teams, "team", "left_semi") for rows in (history, stored)]
+    since = materialize(changed(*affected, "team", "ord").groupBy("team").agg(F.min("ord").alias("since")))
+    kept = stored.join(since, "team", "left").where(F.col("since").isNull() | (F.col("ord") < F.col("since")))
+    before = state_after(kept.where(F.col("since").isNotNull()), ["team"])
+    later = history.join(since, "team").where(F.col("ord") >= F.col("since")).drop("since")
+    rows, _ = running_form(later, ["team"], before)
+    return kept.drop("since").unionByName(rows.select(*stored.columns))
+
+
 def form_columns(matches: DataFrame, order_col: str = "date",
                  extra_partition: tuple[str, ...] = ()) -> DataFrame:
     """Per ``match_id``: the eight form columns of both sides.
@@ -180,6 +228,11 @@ def form_columns(matches: DataFrame, order_col: str = "date",
     """
     history = team_match_history(matches, order_col, extra_partition)
     rows, _ = running_form(history, ["team", *extra_partition])
+    return both_sides(rows, extra_partition)
+
+
+def both_sides(rows: DataFrame, extra_partition: tuple[str, ...] = ()) -> DataFrame:
+    """The form columns of each match from the running state of its two sides."""
     denom = F.greatest(F.col("prior_matches"), F.lit(1)).cast("double")
     rows = rows.withColumns({
         "avg_scored": F.col("prior_gf_total") / denom,
@@ -218,8 +271,8 @@ def team_form(clean: DataFrame) -> DataFrame:
 def team_season_form(processed: DataFrame) -> DataFrame:
     """Per (team, season): totals, averages, last five and closing streaks.
 
-    Uses the same chunked running state, partitioned by team and season; the
-    summary is the state after the season's last chunk.
+    Uses the same running state, partitioned by team and season; the
+    summary is the state after the season's last block.
     """
     m = processed.where(F.col("season").isNotNull())
     history = team_match_history(m, "date", ("season",)).where(F.col("team").isNotNull())
@@ -238,7 +291,7 @@ def team_season_form(processed: DataFrame) -> DataFrame:
     unbeaten = _closing_run(history, partition, lambda o: o != "L")
     last = chunks.select(
         *partition, "after_win_streak", "after_loss_streak", "after_last5",
-        F.row_number().over(Window.partitionBy(*partition).orderBy(F.desc("ord"))).alias("r"),
+        F.row_number().over(Window.partitionBy(*partition).orderBy(F.desc("block"))).alias("r"),
     ).where("r = 1")
     return (totals.join(last, partition).join(unbeaten, partition)
             .select(

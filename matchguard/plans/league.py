@@ -1,13 +1,15 @@
 """League processing: landed stage rows to processed, flagged matches.
 
 Plan per feed: odds and match features on landed rows (narrow), cleaning
-with a map-side-combined dedupe (one shuffle on the match key), chunked team
-form (shuffles on team-day and match id), and flags (one global one-row
-aggregate).  Everything is lazy; the jobs that write add one action each.
+with a map-side-combined dedupe (one shuffle on the match key), team form over
+blocks of ordered history (stored once), and flags (one global one-row
+aggregate).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +28,14 @@ def league_name(code_col: str = "league_code"):
 
 
 def process_league(stage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS,
-                   order: list[str] | None = None) -> DataFrame:
+                   order: list[str] | None = None,
+                   add_form: Callable[[DataFrame], DataFrame] = form.with_team_form) -> DataFrame:
     """Landed league rows to one processed row per match.
 
     Features are computed on rows as landed, then rows are cleaned (features
     ride along and negative prices, movements included, are floored), form is
     added and the flags raised.  ``order`` picks the first row of a match
-    (default ``row_id``); ``match_id`` is ``row_id``.
+    (default ``row_id``); ``match_id`` is ``row_id``.  ``add_form`` adds the form columns.
     """
     # Rows are filtered and deduplicated first, on landed values; features are
     # then computed once per surviving row, still from landed values, and the
@@ -42,7 +45,7 @@ def process_league(stage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     df = match.with_match_features(df)
     df = cleaning.clean_values(df)
     df = df.withColumns({"match_id": F.col("row_id"), "league_name": league_name()})
-    formed = form.with_team_form(df, "date")
+    formed = add_form(df)
     # Card statistics come from the cleaned rows, before the form join.
     return flags.with_flags(formed, thresholds, stats_source=df)
 
