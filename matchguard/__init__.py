@@ -6,3 +6,6 @@ screened by rule flags, and scored 0-100 by a blend of an isolation forest,
 a random forest and a logistic regression.  Reports, statistical tests and
 outlier analysis sit on top.  Everything is DataFrame operators.
 """
+
+#: Published tables of another version are not reused; raise it when results change.
+__version__ = "0.3"

@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchguard import __version__
 from matchguard.config import DEFAULT_THRESHOLDS, FLAG_COLUMNS, LEAGUE_NAMES, Thresholds
 from matchguard.operators import cleaning, flags, form, match, odds
-from matchguard.session import materialize, output_root, write_table
+from matchguard.session import made_from, materialize, output_root, write_table
 from matchguard.sources import tables
 
 
@@ -51,12 +52,24 @@ def process_league(stage: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 
 
 def processed_league(spark: SparkSession, data_dir: str) -> DataFrame:
-    return process_league(tables.league_stage(spark, data_dir))
+    """The processed matches of the league stage, processed once for all reports.
+
+    Reads the published table if the files of the stage are still those it was made from, and
+    processes and publishes them otherwise.
+    """
+    source = _source(spark, data_dir)
+    known = made_from(spark, output_root(spark), "processed_league", source)
+    return known if known is not None else write_processed(
+        process_league(tables.league_stage(spark, data_dir)), output_root(spark), source)
+
+
+def _source(spark: SparkSession, data_dir: str) -> str:
+    return f"{tables.content_mark(spark, data_dir, 'league_matches')} by {__version__} with {DEFAULT_THRESHOLDS}"
 
 
-def write_processed(df: DataFrame, root: str) -> DataFrame:
+def write_processed(df: DataFrame, root: str, source: str | None = None) -> DataFrame:
     """Write the processed table by season and its per-flag counts (``flag_counts``)."""
-    written = write_table(df, root, "processed_league", ("season",))
+    written = write_table(df, root, "processed_league", ("season",), source)
     write_table(flag_counts(written), root, "flag_counts")
     return written
 
@@ -113,7 +126,7 @@ def process_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     stage, feature, form and flag columns partitioned by season, and returns
     it as read back.  The per-flag counts go to the table ``flag_counts``.
     """
-    written = write_processed(processed_league(spark, data_dir), output_root(spark))
+    written = write_processed(process_league(tables.league_stage(spark, data_dir)), output_root(spark), _source(spark, data_dir))
     return written.select(*PROCESS_COLUMNS)
 
 

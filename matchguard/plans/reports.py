@@ -117,12 +117,16 @@ def seeded_sample(spark: SparkSession, data_dir: str, n: int = 3000, seed: int =
 
 def movement_quantiles_approx(spark: SparkSession, data_dir: str,
                               qs=(0.5, 0.9, 0.95, 0.99), accuracy: int = 10_000) -> DataFrame:
-    """Approximate movement percentiles per league (rank error 1/accuracy)."""
-    p = processed_league(spark, data_dir)
-    vals = p.where(F.col("odds_movement_abs_max").isNotNull() & F.col("league_code").isNotNull())
-    per = vals.groupBy("league_code").agg(
+    """Approximate movement percentiles (rank error 1/accuracy) per league, and of all matches with a NULL league."""
+    return movement_quantiles(processed_league(spark, data_dir), qs, accuracy)
+
+
+def movement_quantiles(matches: DataFrame, qs=(0.5, 0.9, 0.95, 0.99), accuracy: int = 10_000) -> DataFrame:
+    """Quantiles of ``odds_movement_abs_max``; matches without a league count among all matches only."""
+    per = matches.where(F.col("odds_movement_abs_max").isNotNull()).rollup("league_code").agg(
+        F.grouping("league_code").alias("all"),
         F.percentile_approx("odds_movement_abs_max", list(qs), accuracy).alias("v"))
-    return per.select("league_code", F.inline(F.arrays_zip(
+    return per.where((F.col("all") == 1) & F.col("v").isNotNull() | F.col("league_code").isNotNull()).select("league_code", F.inline(F.arrays_zip(
         F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("v").alias("value"))))
 
 

@@ -28,7 +28,7 @@ from matchguard.plans.cup import processed_cup
 from matchguard.plans.ingest import league_feed
 from matchguard.plans.league import processed_league
 from matchguard.plans.reports import auc_table, confusion_metrics
-from matchguard.plans.scores import append_run_metrics, run_metrics_rows
+from matchguard.plans.scores import log_run_metrics, run_metrics_rows
 from matchguard.session import current_path, fresh_path, materialize, output_root, publish, write_table
 
 # What the score table shows of a match, where the feed has it.
@@ -282,7 +282,7 @@ CUP_SCORE_COLUMNS = ("match_id", "date", "season", "home_team", "away_team", "ho
 
 
 def _log_run(spark: SparkSession, scores: DataFrame, fitted: FittedScorer | None = None, **parameters) -> None:
-    """Append a run to ``run_metrics`` under a new id, the microseconds since 1970.
+    """Log a run in ``run_metrics`` under a new id, the microseconds since 1970.
 
     A run that fitted the scorer also logs its fit metrics and feature importances, and
     its parameters in ``run_parameters``.
@@ -299,7 +299,7 @@ def _log_run(spark: SparkSession, scores: DataFrame, fitted: FittedScorer | None
         spark.createDataFrame([(run_id, k, str(v)) for k, v in parameters.items()],
                               "run_id long, name string, value string").write.mode("append").parquet(
             f"{output_root(spark)}/run_parameters")
-    append_run_metrics(metrics, f"{output_root(spark)}/run_metrics")
+    log_run_metrics(metrics, output_root(spark))
 
 
 def fit_and_score(spark: SparkSession, processed: DataFrame, feed: str, features=LEAGUE_FEATURES, trees: int = 200,

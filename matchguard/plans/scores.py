@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchguard.config import ALERT_LEVELS
 from matchguard.functions.histogram import equal_width_histogram, fixed_edge_histogram
 from matchguard.operators import scoring
-from matchguard.session import output_root
+from matchguard.session import current_path, materialize, output_root, write_table
 from matchguard.sources import tables
 
 
@@ -44,16 +44,22 @@ def run_metrics_rows(scores: DataFrame) -> DataFrame:
     return per_run.unpivot(["run_id"], names, "name", "value")
 
 
-def append_run_metrics(metrics: DataFrame, path: str) -> None:
-    metrics.write.mode("append").parquet(path)
+def log_run_metrics(metrics: DataFrame, root: str) -> DataFrame:
+    """Add runs to the published table ``run_metrics``; a run logged before is replaced."""
+    spark = metrics.sparkSession
+    metrics = materialize(metrics)  # a few rows for each run
+    try:
+        logged = spark.read.parquet(current_path(spark, root, "run_metrics"))
+        logged = logged.join(metrics.select("run_id").distinct(), "run_id", "left_anti").unionByName(metrics)
+    except FileNotFoundError:
+        logged = metrics
+    write_table(logged, root, "run_metrics")
+    return metrics
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged metrics of each scoring run, appended to the run metrics table."""
-    metrics = run_metrics_rows(score_table(spark, data_dir))
-    path = f"{output_root(spark)}/run_metrics"
-    append_run_metrics(metrics, path)
-    return metrics
+    """Metrics of each scoring run, logged in the run metrics table."""
+    return log_run_metrics(run_metrics_rows(score_table(spark, data_dir)), output_root(spark))
 
 
 def alert_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,10 +183,21 @@ def format_match_rows(spark: SparkSession, data_dir: str, run_id: int | None = N
     return display_fields(scores).select("match_id", "date", "score_display")
 
 
-def listing_page(filtered: DataFrame, page: int = 0, size: int = 20) -> DataFrame:
+def listing_page(filtered: DataFrame, page: int = 0, size: int = 20, after: tuple | None = None) -> DataFrame:
+    """Rows of one page, newest first.
+
+    ``after`` is the (date, match_id) of the last row of the page before.  With it the search
+    starts there and each task keeps one page; without it, all pages up to this one.
+    """
     total = filtered.agg(F.count(F.lit(1))).scalar()
     order = [F.desc_nulls_last("date"), F.asc("match_id")]
-    rows = filtered.orderBy(*order).offset(size * page).limit(size)
+    if after is None:
+        rows = filtered.orderBy(*order).offset(size * page).limit(size)
+    else:
+        day, last = F.lit(after[0]).cast("date"), F.col("match_id") > after[1]
+        later = F.when(day.isNull(), F.col("date").isNull() & last).otherwise(
+            F.col("date").isNull() | (F.col("date") < day) | ((F.col("date") == day) & last))
+        rows = filtered.where(later).orderBy(*order).limit(size)
     # Numbers the rows of one bounded page.
     rows = rows.withColumn("__r", F.row_number().over(Window.orderBy(*order)))
     rows = display_fields(rows).withColumn("position", (F.col("__r") + size * page).cast("int"))
@@ -190,10 +207,11 @@ def listing_page(filtered: DataFrame, page: int = 0, size: int = 20) -> DataFram
 
 
 def match_listing(spark: SparkSession, data_dir: str, page: int = 0, leagues=None, seasons=None,
-                  levels=None, search: str | None = None, run_id: int | None = None) -> DataFrame:
-    """One page (20 rows) of the filtered table, newest first, with the total."""
+                  levels=None, search: str | None = None, run_id: int | None = None,
+                  after: tuple | None = None) -> DataFrame:
+    """One page (20 rows) of the filtered table, newest first, with the total; ``after`` as in :func:`listing_page`."""
     scores = scoring.one_run(score_table(spark, data_dir), run_id)
-    return listing_page(apply_filters(scores, leagues, seasons, levels, search), page)
+    return listing_page(apply_filters(scores, leagues, seasons, levels, search), page, after=after)
 
 
 def alerts_listing(spark: SparkSession, data_dir: str, page: int = 0) -> DataFrame:

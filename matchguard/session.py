@@ -95,12 +95,13 @@ def current_path(spark: SparkSession, root: str, name: str) -> str:
     return path
 
 
-def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ...] = (), source: str | None = None) -> DataFrame:
     """Write ``df`` as the current table ``name`` under ``root``; returns it as read back.
 
     Every run writes a new folder and publishes it when complete, so readers never
     see half a table and a run that fails leaves the last one current.  Rows are
-    gathered by ``partition_by`` first, in evenly sized files.
+    gathered by ``partition_by`` first, in evenly sized files.  With ``source``, a mark of
+    the data it was made from, :func:`made_from` finds the table again.
     """
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
     if partition_by:
@@ -108,6 +109,8 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ..
     else:
         df.write.parquet(path)
     publish(df.sparkSession, root, name, path)
+    if source:
+        publish(df.sparkSession, root, f"{name} of {source}", path)
     reader = df.sparkSession.read
     if partition_by:
         # An empty table has no partition folders to infer columns from.
@@ -115,6 +118,14 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: tuple[str, ..
     return reader.parquet(path)
 
 
+def made_from(spark: SparkSession, root: str, name: str, source: str) -> DataFrame | None:
+    """The table ``name`` that was made from ``source``, or None if there is none with rows."""
+    try:
+        return spark.read.parquet(current_path(spark, root, f"{name} of {source}"))
+    except (FileNotFoundError, AnalysisException):
+        return None
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared folder and return the reloaded frame.
 

@@ -8,6 +8,7 @@ push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SIDES = ("home", "away")
@@ -102,3 +103,14 @@ def cup_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_batches")
+
+
+def content_mark(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A mark that changes with the files of a raw table: their paths, sizes and times.
+
+    Only the file listing is read, and Spark reduces it to one row.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+    content = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)"))
+    count, total = files.agg(F.count("*"), content).first()
+    return f"{count} files {total}"
