@@ -7,7 +7,7 @@ the two MLlib classifiers.  Scoring is a narrow projection plus one min/max
 aggregate for the per-batch anomaly normalization.
 
 A saved scorer is a folder with the ordered feature list and parameters
-(``meta``), scaler statistics (``scaler``), the isolation trees
+(``metadata``), scaler statistics (``scaler``), the isolation trees
 (``isolation``, a Parquet table) and the two MLlib models.  Scorers, score tables
 and run metrics are published under the output root; the league and the cup have
 their own.
@@ -15,10 +15,15 @@ their own.
 
 from __future__ import annotations
 
-import json
 import time
 
+from pyspark import keyword_only
+from pyspark.errors import AnalysisException
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter,
+                             MLReadable, MLReader, MLWritable, MLWriter)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +39,79 @@ from matchguard.session import current_path, fresh_path, materialize, output_roo
 # What the score table shows of a match, where the feed has it.
 DISPLAY_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals", "result",
                    "season", "league_code", "league_name")
+SCORES = ("integrity_score", "alert_level", "iso_score", "rf_score", "lr_score")
 
 
-class FittedScorer:
+class IntegrityScorer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the integrity scorer on processed matches, alone or as a stage of an ML pipeline.
+
+    The input has ``match_id``, the feature columns and what the synthetic labels are made of.
+    """
+
+    featureCols = Param(Params._dummy(), "featureCols", "feature columns, of which present ones are used", TypeConverters.toListString)
+    trees = Param(Params._dummy(), "trees", "trees of each forest", TypeConverters.toInt)
+    seed = Param(Params._dummy(), "seed", "seed of the split and the forests", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, featureCols=list(LEAGUE_FEATURES), trees=200, seed=42):
+        super().__init__()
+        self._setDefault(featureCols=list(LEAGUE_FEATURES), trees=200, seed=42)
+        self._set(**self._input_kwargs)
+
+    def _fit(self, dataset: DataFrame) -> FittedScorer:
+        return fit_scorer(dataset, *(self.getOrDefault(p) for p in (self.featureCols, self.trees, self.seed)))[0]
+
+
+class _ScorerWriter(MLWriter):
+    def __init__(self, scorer: FittedScorer):
+        super().__init__()
+        self.scorer = scorer
+
+    def saveImpl(self, path: str) -> None:
+        s, spark = self.scorer, self.sparkSession
+        fit = {"features": s.features, "psi": s.iso["psi"], "iso_offset": s.iso_offset,
+               "scaler": s.scaler_row, "metrics": s.metrics, "only_label": s.only_label}
+        DefaultParamsWriter.saveMetadata(s, path, spark, extraMetadata={"fit": fit})
+        scaler = spark.createDataFrame([tuple(float(s.scaler_row[k]) for k in sorted(s.scaler_row))],
+                                       ", ".join(f"`{k}` double" for k in sorted(s.scaler_row)))
+        scaler.write.parquet(f"{path}/scaler")
+        spark.createDataFrame(s.iso["trees"]).write.parquet(f"{path}/isolation")
+        if s.only_label is None:
+            s.rf.save(f"{path}/random_forest")
+            s.lr.save(f"{path}/logistic_regression")
+
+
+class _ScorerReader(MLReader):
+    def load(self, path: str) -> FittedScorer:
+        spark = self.sparkSession
+        try:
+            metadata = DefaultParamsReader.loadMetadata(path, spark)
+        except (AnalysisException, TypeError) as exc:
+            raise FileNotFoundError(f"no saved scorer at {path}") from exc
+        fit = metadata["fit"]
+        trees = spark.read.parquet(f"{path}/isolation").toPandas()
+        iso = {"trees": trees, "psi": fit["psi"], "features": fit["features"]}
+        rf = lr = None
+        if fit["only_label"] is None:
+            rf = RandomForestClassificationModel.load(f"{path}/random_forest")
+            lr = LogisticRegressionModel.load(f"{path}/logistic_regression")
+        fitted = FittedScorer(fit["features"], fit["scaler"], iso, fit["iso_offset"], rf, lr, fit["metrics"], fit["only_label"])
+        return fitted._resetUid(metadata["uid"])
+
+
+class FittedScorer(Model, MLWritable, MLReadable):
     """Scaler statistics, the three fitted models and the ordered feature list.
 
+    ``transform`` adds the scores to all columns of its input; ``score`` gives the score table.
+    ``save`` writes into a new folder and fails if it already holds a scorer.
+
     Where all training rows had one label there are no classifiers to fit: ``rf`` and
     ``lr`` are None and every match gets ``only_label`` as its probability.
     """
 
     def __init__(self, features, scaler_row: dict, iso: dict, iso_offset: float, rf, lr,
                  metrics: dict | None = None, only_label: int | None = None):
+        super().__init__()
         self.features = list(features)
         self.scaler_row = scaler_row
         self.iso = iso
@@ -90,39 +157,20 @@ class FittedScorer:
         parts = self.component_scores(processed, keep)
         return scoring.blend(parts, [], thresholds)
 
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        rest = [c for c in dataset.columns if c not in SCORES]
+        packed = dataset.select(F.struct(*rest).alias("row"), *[c for c in self.features if c in dataset.columns])
+        scores = scoring.blend(self.component_scores(packed, ["row"]), [])
+        return scores.select(*(F.col("row")[c].alias(c) for c in rest), *SCORES)
+
     # -- persistence -----------------------------------------------------------
 
-    def save(self, spark: SparkSession, path: str) -> str:
-        """Save into a new folder; fails if it already holds a scorer."""
-        meta = {"features": self.features, "psi": self.iso["psi"], "iso_offset": self.iso_offset,
-                "scaler": self.scaler_row, "metrics": self.metrics, "only_label": self.only_label}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
-        scaler = spark.createDataFrame([tuple(float(self.scaler_row[k]) for k in sorted(self.scaler_row))],
-                                       ", ".join(f"`{k}` double" for k in sorted(self.scaler_row)))
-        scaler.write.parquet(f"{path}/scaler")
-        spark.createDataFrame(self.iso["trees"]).write.parquet(f"{path}/isolation")
-        if self.only_label is None:
-            self.rf.save(f"{path}/random_forest")
-            self.lr.save(f"{path}/logistic_regression")
-        return path
+    def write(self) -> MLWriter:
+        return _ScorerWriter(self)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FittedScorer":
-        try:
-            text = spark.read.text(f"{path}/meta").first()
-        except Exception as exc:
-            raise FileNotFoundError(f"no saved scorer at {path}") from exc
-        if text is None:
-            raise FileNotFoundError(f"no saved scorer at {path}")
-        meta = json.loads(text[0])
-        trees = spark.read.parquet(f"{path}/isolation").toPandas()
-        iso = {"trees": trees, "psi": meta["psi"], "features": meta["features"]}
-        rf = lr = None
-        if meta.get("only_label") is None:
-            rf = RandomForestClassificationModel.load(f"{path}/random_forest")
-            lr = LogisticRegressionModel.load(f"{path}/logistic_regression")
-        return cls(meta["features"], meta["scaler"], iso, meta["iso_offset"], rf, lr,
-                   meta.get("metrics"), meta.get("only_label"))
+    def read(cls) -> MLReader:
+        return _ScorerReader()
 
 
 def training_frame(processed: DataFrame, features=LEAGUE_FEATURES, seed: int = 42,
@@ -309,7 +357,8 @@ def fit_and_score(spark: SparkSession, processed: DataFrame, feed: str, features
     Returns the scorer and the score table as written (``<feed>_scores``).
     """
     fitted, _ = fit_scorer(processed, features, trees, seed)
-    path = fitted.save(spark, model_path or fresh_path(spark, f"{feed}_scorer"))
+    path = model_path or fresh_path(spark, f"{feed}_scorer")
+    fitted.save(path)
     publish(spark, output_root(spark), f"{feed}_scorer", path)
     scores = write_table(fitted.score(processed), output_root(spark), f"{feed}_scores")
     _log_run(spark, scores, fitted, feed=feed, trees=trees, seed=seed)
@@ -357,7 +406,7 @@ def score_only(spark: SparkSession, data_dir: str, model_path: str | None = None
     ``FileNotFoundError`` if there is none.
     """
     root = output_root(spark)
-    fitted = FittedScorer.load(spark, model_path or current_path(spark, root, "league_scorer"))
+    fitted = FittedScorer.load(model_path or current_path(spark, root, "league_scorer"))
     scores = write_table(fitted.score(_processed(spark, data_dir)), root, "league_scores")
     _log_run(spark, scores)
     return scores.select(*SCORE_COLUMNS[:9])
@@ -370,11 +419,12 @@ def model_round_trip(spark: SparkSession, data_dir: str, trees: int = 200, seed:
     before = materialize(scorer.score(processed).select(
         "match_id", F.col("integrity_score").alias("integrity_score_before"),
         F.col("alert_level").alias("alert_level_before")))
-    path = scorer.save(spark, fresh_path(spark, "scorer"))
+    path = fresh_path(spark, "scorer")
+    scorer.save(path)
     rows_path = fresh_path(spark, "processed_league")
     processed.write.parquet(rows_path)
     fresh = spark.newSession()
-    reloaded = FittedScorer.load(fresh, path)
+    reloaded = FittedScorer.read().session(fresh).load(path)
     after = reloaded.score(fresh.read.parquet(rows_path)).select(
         "match_id", F.col("integrity_score").alias("integrity_score_after"),
         F.col("alert_level").alias("alert_level_after"))
