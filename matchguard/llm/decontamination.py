@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 from matchguard.llm import frames
 
 WIDTH = 5
-#: Words of the shortest item that is searched; fewer are too few to tell from chance.
-SHORTEST = 8
-#: Share of an item's words that must agree at one place.
-COVERAGE = 0.6
+#: Share of an item's words that must agree at one place; of items with fewer words than ``PARTLY``, all.
+COVERAGE, PARTLY = 0.6, 8
 #: Share of an item's words that, copied unchanged, make a copy whatever happened to its names.
 VERBATIM = 0.8
 UNITS = ("mm cm dm m km in ft yd mi g kg mg t lb oz l ml cl s sec min h hr hours hour minutes minute seconds days day"
@@ -51,13 +49,20 @@ def _template(text: Column, names: str | None = _ANY) -> Column:
     return _words(F.lower(F.regexp_replace(text, names, "@") if names else text))
 
 
-def _windows(df: DataFrame, *keys: str) -> DataFrame:
-    """The keys with position and hash of every window of ``template``, none if there are too few words."""
-    last = F.size("template") - WIDTH
-    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))
+def _windows(df: DataFrame, *keys: str, telling: bool = False) -> DataFrame:
+    """The keys with position and hash of every window of ``template``; fewer words are one window.
+
+    Only windows with a letter are ``telling``: placeholders alone match every list of numbers.
+    """
+    starts = F.sequence(F.lit(0), F.greatest(F.size("template") - WIDTH, F.lit(0)))
+    window = F.slice("template", F.col("at") + 1, WIDTH)
     # Hashed after the explode, where Spark compiles it; within a lambda it would be interpreted.
-    return (df.select(*keys, "template", F.explode_outer(starts).alias("at")).where("at is not null")
-            .select(*keys, "at", F.xxhash64(F.slice("template", F.col("at") + 1, WIDTH)).alias("window")))
+    rows = df.select(*keys, "template", F.explode(starts).alias("at"))
+    return (rows.where(F.array_join(window, " ").rlike("\\p{L}")) if telling else rows).select(*keys, "at", F.xxhash64(window).alias("window"))
+
+
+def _enough() -> Column:
+    return F.when(F.col("n_words") < PARTLY, F.col("n_words")).otherwise(COVERAGE * F.col("n_words"))
 
 
 def _count(flags: Column) -> Column:
@@ -77,7 +82,7 @@ def _together(placed: DataFrame) -> DataFrame:
     word that agrees at several shifts is taken from the longest run of agreeing words.
     Shifts that suffice alone are a place of their own too.
     """
-    enough = COVERAGE * F.col("n_words")
+    enough = _enough()
     part = F.floor(F.col("shift") / F.greatest(F.lit(1), F.floor(F.col("n_words") - enough)))
     place = lambda alone, at: F.struct(F.lit(alone).alias("alone"), at.cast("long").alias("at"))
     places = F.array(F.when(F.size("aligned") >= enough, place(True, F.col("shift"))), place(False, part), place(False, part - 1))
@@ -97,27 +102,32 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  Returns doc_id, text_id
     (xxhash64 of the text), item_id, n_words of the item, n_matched of them in the best
     place, and changed_slots, the slot values that differ there.  Null and empty texts hold
-    nothing; items of fewer than ``SHORTEST`` words are not searched.  Rows that repeat give
-    one pair.
+    nothing.  Items of fewer than ``WIDTH`` words are too few to tell from chance and are found
+    only where they are a whole text.  Items without any letter, such as lists of numbers,
+    are not searched, as any other list would be a copy with new numbers.  Rows that
+    repeat give one pair.
     """
     items = frames.small(benchmark.where("text is not null").select("item_id", "text").distinct()
                          .select("item_id", F.xxhash64("item_id", "text").alias("item"), _words(F.col("text")).alias("item_words"),
                                  _template(F.col("text")).alias("item_template"), _template(F.col("text"), _WITHIN).alias("item_within"),
                                  _template(F.col("text"), None).alias("item_plain"))
-                         .where(F.size("item_words") >= SHORTEST), ("item_words", "item_template", "item_within", "item_plain"))
-    written = items.select("item", F.explode(F.array("item_template", "item_within", "item_plain")).alias("template"))
-    wanted = frames.small(_windows(written, "item")
+                         .where(F.array_join("item_words", " ").rlike("\\p{L}")), ("item_words", "item_template", "item_within", "item_plain"))
+    written = items.select("item", F.size("item_words").alias("n"), F.explode(F.array("item_template", "item_within", "item_plain")).alias("template"))
+    wanted = frames.small(_windows(written, "item", "n", telling=True)
                           .withColumnRenamed("at", "item_at").distinct())
     texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
     # The template is a column of its own, so that it is made once for all windows of a text.
     hits = (_windows(texts.select("doc_id", "text_id", _template(F.col("text")).alias("template")), "doc_id", "text_id")
             .join(wanted, "window")
-            .groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("item", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places"))
+            .groupBy("doc_id", "text_id").agg(F.collect_set(F.struct("item", "n", (F.col("at") - F.col("item_at")).alias("shift"))).alias("places"))
             .withColumnsRenamed({"doc_id": "hit_doc", "text_id": "hit_text"}))
     hits = frames.small(hits, ("places",))
-    # Where item and document overlap, from the first word that both have.
+    # Where item and document overlap, from the first word that both have.  Each place takes only
+    # this stretch of the text along.
     skipped = F.greatest(-F.col("shift"), F.lit(0))
-    cut = lambda c: F.slice(c, F.greatest("shift", F.lit(0)) + 1, F.size("item_words") - skipped)
+    stretch = lambda c, p: F.slice(c, F.greatest(p["shift"], F.lit(0)) + 1, p["n"] - F.greatest(-p["shift"], F.lit(0))).alias(c)
+    stretches = F.transform("places", lambda p: F.struct(p["item"].alias("item"), p["shift"].alias("shift"), *(
+        stretch(c, p) for c in ("words", "template", "within"))))
     cut_item = lambda c: F.slice(c, skipped + 1, F.greatest(F.size("item_words") - skipped, F.lit(0)))
     value = lambda w: F.regexp_replace(F.lower(w), "^[^\\p{L}\\p{N}]+|[^\\p{L}\\p{N}]+$", "")
     same = lambda x: F.lower(x["word"]) == F.lower(x["item_word"])
@@ -125,10 +135,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .dropDuplicates(["doc_id", "text_id"])
               .select("doc_id", "text_id", "places", _words(F.col("text")).alias("words"), _template(F.col("text")).alias("template"),
                       _template(F.col("text"), _WITHIN).alias("within"))
-              .select("doc_id", "text_id", "words", "template", "within", F.inline("places"))
+              .select("doc_id", "text_id", F.inline(stretches))
               .join(items, "item")
               .select("doc_id", "text_id", "item_id", "item", "shift", F.size("item_words").cast("long").alias("n_words"), skipped.alias("skipped"),
-                      F.arrays_zip(cut(F.col("words")).alias("word"), cut(F.col("template")).alias("template"), cut(F.col("within")).alias("within"),
+                      F.arrays_zip(F.col("words").alias("word"), F.col("template"), F.col("within"),
                                    cut_item(F.col("item_words")).alias("item_word"), cut_item(F.col("item_template")).alias("item_template"),
                                    cut_item(F.col("item_within")).alias("item_within")).alias("aligned"))
               .withColumn("aligned", F.filter(F.transform("aligned", lambda x, i: F.when(
@@ -148,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                  F.collect_list(F.when(F.col("name") & ~F.col("sure") & ~F.col("same"), F.col("slot"))).alias("starts"))
             .withColumn("astray", astray).withColumn("n_matched", F.col("n_matched") - F.size("astray"))
             .withColumn("slots", F.array_except("slots", "astray"))
-            .where(F.col("n_matched") >= COVERAGE * F.col("n_words"))
+            .where(F.col("n_matched") >= _enough())
             .where(_one_to_one("sure") | (F.col("n_same") >= VERBATIM * F.col("n_words")))
             .withColumn("changed", _count(F.transform("slots", lambda x: x["doc"] != x["item"])).cast("long"))
             .groupBy("doc_id", "text_id", "item_id")

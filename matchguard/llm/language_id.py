@@ -103,11 +103,13 @@ def _mixtures(model: np.ndarray, block: words.Texts) -> tuple[np.ndarray, np.nda
     order = np.argsort(-mix, axis=0, kind="stable")
     rank = np.argsort(order, axis=0, kind="stable")
     value, chosen = np.full(len(n), -np.inf), mix
-    for size in range(1, min(len(mix), 4) + 1):
+    for size in range(1, len(mix) + 1):  # until a larger set improves no text
         some = np.where(rank < size, mix, 0)
         some /= some.sum(axis=0)
         refined, fit = improve(some)
         fit -= PENALTY * (size - 1) * np.log(n + 1)
+        if not (fit > value).any():
+            break
         chosen, value = np.where(fit > value, refined, chosen), np.maximum(fit, value)
     best[with_words], share[with_words] = chosen.argmax(axis=0), chosen.max(axis=0)
     return best, share

@@ -211,6 +211,25 @@ def _trained(texts: DataFrame, vocabulary, share: np.ndarray) -> np.ndarray:
     return found[np.argsort(found[:, 0]), 1]
 
 
+def most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """About ``size`` of the most frequent words of ``counts`` (word, count), never many more.
+
+    The number of words of each count, of which there are few, tells the least count that
+    fits.  Of its words a share is drawn by their ids, which are hashes.  So the words need
+    no sorting, and only those chosen leave the tasks.
+    """
+    below, room = 0, size
+    for count, words_of_it in counts.groupBy("count").agg(F.count("*").alias("n")).orderBy(F.desc("count")).toLocalIterator():
+        if words_of_it > room:
+            below = count
+            break
+        room -= words_of_it
+    else:
+        return counts
+    drawn = F.pmod(F.col("word"), F.lit(1 << 20)) < int(room / words_of_it * (1 << 20))
+    return counts.where((F.col("count") > below) | (F.col("count") == below) & drawn)
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of each row of ``docs`` (doc_id, text).
 
@@ -224,7 +243,7 @@ def score(docs: DataFrame) -> DataFrame:
     counts = materialize(frames.map_batches(learnt, _count, "word long, ending long, count long")
                          .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("count").alias("count")))
     ends = learnt.count()
-    top = counts.orderBy(F.desc("count"), "word").limit(TABLE).select("word", "count").toPandas()
+    top = most_frequent(counts, TABLE).select("word", "count").toArrow().to_pandas()
     top = top.sort_values(["count", "word"], ascending=[False, True])
     vocabulary = docs.sparkSession.sparkContext.broadcast(
         Vocabulary(top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)))

@@ -167,8 +167,14 @@ def _records(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], kinds[t]) for c, t in columns], [c for c, _ in columns])
 
 
+def _dealt(names: DataFrame) -> DataFrame:
+    """Rows of file names over as many tasks; their few bytes would all end in one otherwise."""
+    names = materialize(names)
+    return names.repartition(max(1, names.select("file").distinct().count()))
+
+
 def read(index: DataFrame, folder: str) -> DataFrame:
-    """All records of the bundles that an index names, frame by frame."""
+    """All records of the bundles that an index names, frame by frame; a task for each bundle."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = filesystem(folder)
         for batch in batches:
@@ -183,7 +189,7 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                         yield _records(rows)
                         offset += packed
 
-    return frames.map_batches(index.select("file").distinct(), scan, RECORD)
+    return frames.map_batches(_dealt(index.select("file").distinct()), scan, RECORD)
 
 
 def fetch(index: DataFrame, folder: str) -> DataFrame:
@@ -200,7 +206,7 @@ def fetch(index: DataFrame, folder: str) -> DataFrame:
     wanted = index.groupBy("file", "frame_offset").agg(
         F.collect_list("record_offset").alias("offsets"),
         F.collect_list(F.col("record_offset") + F.col("record_bytes")).alias("ends"))
-    return frames.map_batches(wanted, seek, RECORD)
+    return frames.map_batches(_dealt(wanted), seek, RECORD)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,10 @@ def test_without_training_rows(documents):
     lone = next(i for i in range(99) if held_out(i))
     row = language_model.score(documents([(lone, "some words")])).first()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and row.score == row.base_score == 0
+
+
+def test_frequent_words_are_chosen_without_sorting_them(spark):
+    counts = spark.range(5000).selectExpr("xxhash64(id) as word", "if(id < 40, 1000 - id, 1 + id % 3) as count")
+    assert language_model.most_frequent(counts, 9000).count() == 5000
+    few = [r["count"] for r in language_model.most_frequent(counts, 1000).collect()]
+    assert 850 < len(few) < 1150 and sorted(few)[-40:] == list(range(961, 1001)) and set(few[:900]) <= {3, *range(961, 1001)}
