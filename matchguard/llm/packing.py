@@ -31,11 +31,19 @@ VOCABULARY = "word_bpe_49k.json"
 #: Words whose tokens a worker process remembers.
 REMEMBERED = 1 << 20
 
+#: Stands between words that are encoded together.
+_MARK, _TOGETHER = "|", 256
+_STOPS = ".,;:!?"
+_IS_STOP, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_IS_STOP[list(_STOPS.encode())] = True
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+
 
 class Encoder:
     """Token ids of texts, each distinct word being encoded once.
 
-    Only for vocabularies whose tokens never reach across white space.
+    Only for vocabularies whose tokens never reach across white space, or from a letter to a
+    punctuation mark.
     """
 
     _built: dict[int, Encoder] = {}
@@ -50,35 +58,59 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        if self._encode(["a b, c\n\td"])[0] != [i for ids in self._encode(["a", "b,", "c", "d"]) for i in ids]:
-            raise ValueError("this vocabulary has tokens that reach across white space")
+        mark = self._ids([_MARK])[0]
+        added = "".join(str(t) for t in self.tokenizer.get_added_tokens_decoder().values() if set(t.content) & set(_STOPS + " "))
+        if len(mark) != 1 or added or self._ids(["a b, c\n\td"])[0] != sum(self._ids(["a", "b", ",", "c", "d"]), []):
+            raise ValueError("this vocabulary has tokens that reach across words")
+        self.mark = mark[0]
         self._forget()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.ids, self.starts, self.lengths = np.array([END], np.uint32), np.zeros(1, np.int64), np.ones(1, np.int64)
 
+    def _learn(self, hashes: list[int], texts: list[str]) -> None:
+        """Remember the tokens of texts without ``_MARK``, which are encoded together with marks between them."""
+        joined = [f" {_MARK} ".join(texts[i:i + _TOGETHER]) + f" {_MARK}" for i in range(0, len(texts), _TOGETHER)]
+        ids = np.array([i for e in self._ids(joined) for i in e], np.uint32)
+        ends = np.flatnonzero(ids == self.mark)
+        self._add(hashes, ids[ids != self.mark], np.diff(ends, prepend=-1) - 1)
+
+    def _add(self, hashes: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(hashes, range(len(self.starts), len(self.starts) + len(hashes))))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.lengths, self.ids = np.append(self.lengths, lengths), np.append(self.ids, ids)
+
     def _entries(self, block: words.Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where each word's tokens are remembered; entry 0 is the end of a text."""
         hashes, at, inverse = np.unique(words.span_hashes(block.data, starts, ends, lower=False), return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > REMEMBERED:
             self._forget()
-        new = [(h, i) for h, i in zip(hashes.tolist(), at.tolist()) if h not in self.known]
+        hashes = hashes.tolist()
+        new = {h: block.data[starts[i]:ends[i]].tobytes().decode() for h, i in zip(hashes, at.tolist()) if h not in self.known}
+        marked = [h for h, text in new.items() if _MARK in text]
+        for h in marked:
+            ids = self._ids([new.pop(h)])[0]
+            self._add([h], np.array(ids, np.uint32), np.array([len(ids)]))
         if new:
-            encoded = self._encode([block.data[starts[i]:ends[i]].tobytes().decode() for _, i in new])
-            self.known.update((h, len(self.starts) + i) for i, (h, _) in enumerate(new))
-            lengths = np.array([len(e) for e in encoded])
-            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
-            self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.append(self.ids, np.array([i for e in encoded for i in e], np.uint32))
-        return np.array([self.known[h] for h in hashes.tolist()], np.int64)[inverse]
+            self._learn(list(new), list(new.values()))
+        return np.array([self.known[h] for h in hashes], np.int64)[inverse]
+
+    @staticmethod
+    def _words(block: words.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Words, cut before a punctuation mark that follows a letter, so that fewer are distinct."""
+        starts, ends, _ = block.words()
+        cuts = np.flatnonzero(_IS_STOP[block.data[1:]] & _IS_LETTER[block.data[:-1]]) + 1
+        cuts = cuts[~np.isin(cuts, block.offsets)]
+        starts, ends = np.sort(np.append(starts, cuts)), np.sort(np.append(ends, cuts))
+        return starts, ends, np.searchsorted(starts, block.offsets)
 
     def encode(self, block: words.Texts) -> tuple[np.ndarray, np.ndarray]:
         """All token ids of the block's texts, each with ``END`` after it, and where each text ends."""
-        starts, ends, rows = block.words()
+        starts, ends, rows = self._words(block)
         entries = np.insert(self._entries(block, starts, ends) if len(starts) else np.zeros(0, np.int64), rows[1:], 0)
         lengths = self.lengths[entries]
         stops = np.cumsum(lengths)
