@@ -154,6 +154,7 @@ class Thresholds:
     """Rule and scoring thresholds; defaults are the screen's own."""
 
     odds_movement: float = 0.15
+    goals_deviation: float = 2.0
     streak_break: int = 5
     goals_anomaly_factor: float = 4.0
     cards_z: float = 2.0

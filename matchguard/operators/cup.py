@@ -10,11 +10,12 @@ where text is expected) never voids a whole document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchguard.functions.columns import number_or_null
+from matchguard.functions.columns import blank_to_null, number_or_null
 from matchguard.operators.cleaning import keep_first
+from matchguard.session import materialize
 
 _ADDRESS = "struct<city: string, country: string>"
 _VENUE = f"struct<fullName: string, address: {_ADDRESS}>"
@@ -22,7 +23,7 @@ _STAT = "struct<name: string, displayValue: string, value: string>"
 _COMPETITOR = (f"struct<id: string, homeAway: string, score: string, form: string, "
                f"team: struct<displayName: string>, statistics: array<{_STAT}>>")
 _DETAIL = ("struct<type: struct<text: string>, team: struct<id: string>, scoringPlay: string, "
-           "clock: struct<value: string, displayValue: string>>")
+           "clock: struct<value: string, displayValue: string>, athletesInvolved: array<struct<displayName: string>>>")
 _COMPETITION = (f"struct<attendance: string, status: struct<type: struct<completed: string>>, "
                 f"venue: {_VENUE}, series: struct<title: string>, "
                 f"leg: struct<displayValue: string>, competitors: array<{_COMPETITOR}>, "
@@ -108,6 +109,12 @@ def flatten_events(evs: DataFrame, strict_cards: bool = False) -> DataFrame:
     def clock(d: Column) -> Column:
         return F.coalesce(d["clock"]["value"].try_cast("double"), F.lit(0.0))
 
+    def goal(d: Column) -> Column:
+        return F.struct(F.when(is_home(d), home_team).otherwise(away_team).alias("team"),
+                        blank_to_null(F.get(d["athletesInvolved"], 0)["displayName"]).alias("player"),
+                        text_of(d).contains("penalty").alias("penalty"))
+
+    home_team, away_team = _text(F.col("h.team.displayName")), _text(F.col("a.team.displayName"))
     details = F.coalesce(F.col("comp.details"), F.array())
     venue = F.coalesce(F.col("comp.venue"), F.col("ev.venue"))
     hs = F.coalesce(F.col("h.score").try_cast("int"), F.lit(0))
@@ -116,8 +123,7 @@ def flatten_events(evs: DataFrame, strict_cards: bool = False) -> DataFrame:
         "doc_id", "day", "season", "fetched_at", "pos",
         F.col("ev.id").alias("match_id_espn"),
         F.try_to_timestamp(F.col("ev.date"), F.lit(KICKOFF_FORMAT)).alias("date"),
-        _text(F.col("h.team.displayName")).alias("home_team"),
-        _text(F.col("a.team.displayName")).alias("away_team"),
+        home_team.alias("home_team"), away_team.alias("away_team"),
         hs.alias("home_goals"), as_.alias("away_goals"),
         F.when(hs > as_, "H").when(hs < as_, "A").otherwise("D").alias("result"),
         F.size(F.filter(details, lambda d: scoring(d) & is_home(d) & (clock(d) <= 2700)))
@@ -149,6 +155,7 @@ def flatten_events(evs: DataFrame, strict_cards: bool = False) -> DataFrame:
         _text(F.col("ev.season.displayName")).alias("season_name"),
         _text(F.col("h.form")).alias("home_form"),
         _text(F.col("a.form")).alias("away_form"),
+        F.transform(F.filter(details, lambda d: scoring(d) & ~text_of(d).contains("own goal")), goal).alias("goals"),
     )
 
 
@@ -179,17 +186,40 @@ def with_cup_features(df: DataFrame) -> DataFrame:
     })
 
 
-def ingest_cup(docs: DataFrame, tournament: str = "Continental Cup",
-               strict_cards: bool = False) -> DataFrame:
+def kept_events(docs: DataFrame, strict_cards: bool = False) -> DataFrame:
     """One row per event id: the copy from the earliest day, fetch and document.
 
     Unfinished copies are dropped before the dedupe, so a postponed event is
     kept through its later finished copy.
     """
     rows = cup_event_fields(docs, strict_cards)
-    first = keep_first(rows, ["match_id_espn"], ["day", "fetched_at", "doc_id", "pos"],
-                       unique=["doc_id", "pos"])
-    return with_cup_features(first).withColumn("tournament", F.lit(tournament))
+    return keep_first(rows, ["match_id_espn"], ["day", "fetched_at", "doc_id", "pos"],
+                      unique=["doc_id", "pos"])
+
+
+def ingest_cup(docs: DataFrame, tournament: str = "Continental Cup",
+               strict_cards: bool = False) -> DataFrame:
+    """The cup match table: kept events with match features."""
+    return with_cup_features(kept_events(docs, strict_cards).drop("goals")).withColumn("tournament", F.lit(tournament))
+
+
+def goalscorers(docs: DataFrame) -> DataFrame:
+    """Goals, penalties and matches with a goal of each player per season and team, ranked by goals.
+
+    Own goals and goals without a named scorer are left out.  Players with equally many
+    goals share a rank.
+    """
+    scored = kept_events(docs).select("season", "match_id_espn", F.inline("goals")).where("player is not null")
+    per_match = scored.groupBy("season", "team", "player", "match_id_espn").agg(
+        F.count("*").alias("goals"), F.count_if("penalty").alias("penalties"))
+    players = materialize(per_match.groupBy("season", "team", "player").agg(
+        F.sum("goals").alias("goals"), F.sum("penalties").alias("penalties"), F.count("*").alias("matches")))
+    more = Window.partitionBy("season").orderBy(F.desc("goals")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = players.groupBy("season", "goals").agg(F.count("*").alias("equal")).select(
+        "season", "goals", (1 + F.coalesce(F.sum("equal").over(more), F.lit(0))).cast("int").alias("rank"))
+    # One row per season and number of goals, at most the goals one player can score.
+    return players.join(F.broadcast(ranks), ["season", "goals"]).select(
+        "season", "team", "player", "goals", "penalties", "matches", "rank")
 
 
 INGEST_CUP_COLUMNS = ("match_id_espn", "date", "season", "home_team", "away_team", "home_goals",

@@ -298,3 +298,20 @@ def normality_test(processed: DataFrame, value: str = "total_goals",
             "n": int(pdf["n"].iloc[0]), "n_used": len(pdf), "w": wv, "p": pv, "normal": pv > 0.05}])
 
     return sample.groupBy(*g).applyInPandas(test, NORMALITY_SCHEMA)
+
+
+def false_discovery_rate(df: DataFrame, p: str) -> DataFrame:
+    """Add ``q_value``: the p-values of ``df`` corrected for their number (Benjamini-Hochberg).
+
+    The distinct p-values are counted and ranked in buckets, so no task orders all rows.
+    """
+    counts = df.groupBy(p).agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
+    ranked = prefix_counts(counts, [], p, ["n"])
+    rates = ranked.select(p, (F.col(p) * (total / (F.col("below_n") + F.col("n")))).alias("rate"))
+    rates = materialize(rates.repartitionByRange(p).withColumn("bucket", F.spark_partition_id()))
+    upwards = Window.partitionBy("bucket").orderBy(p).rowsBetween(0, Window.unboundedFollowing)
+    later = Window.orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)      # one row per bucket
+    higher = rates.groupBy("bucket").agg(F.min("rate").alias("lowest")).select("bucket", F.min("lowest").over(later).alias("higher"))
+    rates = rates.withColumn("own", F.min("rate").over(upwards)).join(F.broadcast(higher), "bucket")
+    return df.join(rates.select(p, F.least("own", "higher").alias("q_value")), p)

@@ -66,6 +66,11 @@ def cup_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_counts(docs, cup.ingest_cup(docs))
 
 
+def cup_goalscorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goalscorers of the cup per season, with their rank by goals."""
+    return cup.goalscorers(tables.cup_days(spark, data_dir))
+
+
 PROCESS_CUP_COLUMNS = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals",
                        "result", "home_form_last5", "home_win_streak", "away_loss_streak",
                        "home_avg_goals_scored", *CUP_FLAG_COLUMNS, "total_flags")

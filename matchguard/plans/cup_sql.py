@@ -21,7 +21,7 @@ _STRUCTURE = {"events": [{
                          "team": {"displayName": _S},
                          "statistics": [{"name": _S, "displayValue": _S, "value": _S}]}],
         "details": [{"type": {"text": _S}, "team": {"id": _S}, "scoringPlay": _S,
-                     "clock": {"value": _S, "displayValue": _S}}],
+                     "clock": {"value": _S, "displayValue": _S}, "athletesInvolved": [{"displayName": _S}]}],
     }],
 }]}
 
@@ -90,7 +90,8 @@ SELECT doc_id, day, season, fetched_at, pos, ev.id AS match_id_espn,
   coalesce(v.fullName, '') AS stadium, coalesce(v.address.city, '') AS city,
   coalesce(v.address.country, '') AS country,
   TRY_CAST(trunc(TRY_CAST(comp.attendance AS DOUBLE)) AS INTEGER) AS attendance,
-  coalesce(comp.series.title, '') AS round, coalesce(comp.leg.displayValue, '') AS leg
+  coalesce(comp.series.title, '') AS round, coalesce(comp.leg.displayValue, '') AS leg,
+  comp.details AS details, h.id AS home_id
 FROM r
 """
 
@@ -163,3 +164,15 @@ SELECT match_id, date, home_team, away_team, home_goals, away_goals, result, hom
   total_flags
 FROM ({PROCESSED_CUP_SQL})
 """
+
+CUP_GOALSCORERS_SQL = f"""
+WITH d AS (SELECT season, home_team, away_team, match_id_espn, home_id, unnest(details) AS d FROM ({_CUP_MATCHES})),
+g AS (
+  SELECT season, match_id_espn, CASE WHEN {_HOME.replace("h.id", "home_id")} THEN home_team ELSE away_team END AS team,
+    regexp_replace(d.athletesInvolved[1].displayName, {_STRIP}, '', 'g') AS player, contains({_TXT}, 'penalty') AS penalty
+  FROM d WHERE {_SCORING} AND NOT contains({_TXT}, 'own goal')
+)
+SELECT season, team, player, count(*) AS goals, count(*) FILTER (penalty) AS penalties,
+  count(DISTINCT match_id_espn) AS matches, rank() OVER (PARTITION BY season ORDER BY count(*) DESC) AS rank
+FROM g WHERE player <> '' GROUP BY season, team, player
+"""
