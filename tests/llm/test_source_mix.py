@@ -7,9 +7,22 @@ from made_up import ODD, prose
 from matchguard.llm import source_mix
 
 
-def test_targets_are_capped_and_reshared():
-    assert source_mix.targets({"=a": 100, "=b": 800, "~": 100}) == {"=a": 300.0, "=b": pytest.approx(700 * 2 / 3), "~": pytest.approx(700 / 3)}
-    assert source_mix.targets({"=a": 0}) == {"=a": 0.0} and source_mix.targets({}) == {}
+def by_source(known):
+    return {r.source: (r["size"], r.target) for r in known.collect()}
+
+
+def test_targets_are_capped_and_reshared(spark):
+    targets = lambda sizes: {s: t for s, (_, t) in by_source(
+        source_mix.targets(spark.createDataFrame([*sizes.items()], "source string, size long"))).items()}
+    assert targets({"=a": 100, "=b": 800, "~": 100}) == {"=a": 300.0, "=b": pytest.approx(700 * 2 / 3), "~": pytest.approx(700 / 3)}
+    assert targets({"=a": 0}) == {"=a": 0.0} and targets({}) == {}
+
+
+def test_any_number_of_sources(spark):
+    n = source_mix.PATTERNS + 1
+    docs = spark.range(n).selectExpr("id as doc_id", "repeat('w ', 10) as text", "string(id) as source")
+    rows = source_mix.mix_by_source(docs).selectExpr("count(*) n", "sum(target) t", "sum(taken) taken", "max(taken - target) over_target").first()
+    assert rows.n == n and rows.t == pytest.approx(10 * n) and 0 < rows.taken <= rows.t and rows.over_target <= 1e-6
 
 
 def test_flow_has_least_repetition():
@@ -41,7 +54,7 @@ def test_each_source_nears_its_target(documents):
 def test_shared_documents_serve_either_source(spark):
     rows = [(i, "w " * 10, [["a"], ["a", "b"], ["b", None], [], None][i % 5]) for i in range(500)]
     mixed, known = source_mix.mix(spark.createDataFrame(rows, "doc_id long, text string, sources array<string>"))
-    copies = Counter()
+    known, copies = by_source(known), Counter()
     for r in mixed.collect():
         copies[str(r.sources)] += r.copies
     assert copies["[]"] == copies["None"] == 0 and set(known) == {"=a", "=b", "~"}
@@ -56,4 +69,4 @@ def test_a_very_long_document_leaves_no_gap(spark):
     for seed in range(3):
         mixed, known = source_mix.mix(rows, seed, weights=(7, 12))
         taken = mixed.where("sources[0] = 'a'").selectExpr("sum(size * copies)").first()[0]
-        assert known["=a"][1] < 150_000 and taken == pytest.approx(known["=a"][1], rel=0.01)
+        assert by_source(known)["=a"][1] < 150_000 and taken == pytest.approx(by_source(known)["=a"][1], rel=0.01)
