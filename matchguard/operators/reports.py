@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matchguard.config import FLAG_COLUMNS
 from matchguard.functions.histogram import equal_width_histogram
 from matchguard.functions.quantiles import exact_quantiles, multi_quantiles
-from matchguard.session import materialize
+from matchguard.session import store
 
 
 def flag_summary(processed: DataFrame, flags=FLAG_COLUMNS) -> DataFrame:
@@ -56,7 +56,7 @@ def flags_by_league(processed: DataFrame) -> DataFrame:
 def odds_summary(processed: DataFrame) -> DataFrame:
     spark = processed.sparkSession
     cols = ["avg_odds_home", "avg_odds_draw", "avg_odds_away"]
-    processed = materialize(processed.select(*cols))
+    processed = store(processed.select(*cols))
     medians = multi_quantiles(processed, {c: [0.5] for c in cols})
     means = processed.agg(*[F.avg(c).alias(c) for c in cols]).first()
     rows = [(c, medians[c][0], means[c], medians[c][1][0]) for c in cols]
@@ -66,7 +66,7 @@ def odds_summary(processed: DataFrame) -> DataFrame:
 def movement_profile(processed: DataFrame, col: str = "odds_movement_abs_max",
                      threshold: float = 0.15) -> DataFrame:
     spark = processed.sparkSession
-    processed = materialize(processed.select(col))
+    processed = store(processed.select(col))
     n, (median, p95, p99) = exact_quantiles(processed, col, [0.5, 0.95, 0.99])
     agg = processed.where(F.col(col).isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean"), F.max(col).alias("max"),
@@ -80,7 +80,7 @@ def movement_profile(processed: DataFrame, col: str = "odds_movement_abs_max",
 
 def winsorized_histogram(processed: DataFrame, col: str = "odds_movement_abs_max",
                          q: float = 0.99, nbins: int = 50) -> DataFrame:
-    processed = materialize(processed.select(col))
+    processed = store(processed.select(col))
     _, (cap,) = exact_quantiles(processed, col, [q])
     vals = processed.where(F.col(col).isNotNull())
     if cap is None:

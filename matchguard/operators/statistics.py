@@ -17,7 +17,7 @@ from matchguard.config import FLAG_COLUMNS
 from matchguard.functions import distributions as D
 from matchguard.functions.quantiles import exact_quantiles, multi_quantiles
 from matchguard.functions.ranks import mid_rank, prefix_counts
-from matchguard.session import materialize, ship_package
+from matchguard.session import ship_package, store
 
 OUTLIER_MEASURES = ("total_goals", "total_cards", "odds_movement_abs_max", "total_fouls")
 SPEARMAN_PAIRS = (
@@ -95,7 +95,7 @@ def mann_whitney(processed: DataFrame, value: str = "odds_movement_abs_max",
                  group: str = "result_surprise", min_rows: int = 10) -> DataFrame:
     """Two-sided U test of ``value`` between group 1 and group 0."""
     ship_package(processed.sparkSession)
-    data = materialize(processed.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)).select(
+    data = store(processed.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)).select(
         F.col(value).cast("double").alias("v"), F.col(group).alias("g")))
     counts = data.groupBy("v").agg(F.count_if(F.col("g") == 1).alias("c1"),
                                    F.count(F.lit(1)).alias("c"))
@@ -130,7 +130,7 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
                    min_rows: int = 30) -> DataFrame:
     """H test of ``value`` across groups with more than ``min_rows`` rows."""
     ship_package(processed.sparkSession)
-    data = materialize(processed.where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    data = store(processed.where(F.col(group).isNotNull() & F.col(value).isNotNull())
                        .select(group, value))
     sizes = data.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     eligible = sizes.where(F.col("__n") > min_rows).select(group)
@@ -161,7 +161,7 @@ def kruskal_wallis(processed: DataFrame, value: str = "total_flags", group: str
 def spearman_pairs(processed: DataFrame, pairs=SPEARMAN_PAIRS, min_rows: int = 30) -> DataFrame:
     """Spearman rho and p per column pair; NULLs dropped per pair."""
     ship_package(processed.sparkSession)
-    processed = materialize(processed.select(*{c for pair in pairs for c in pair}))
+    processed = store(processed.select(*{c for pair in pairs for c in pair}))
     long = processed.select(F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
                  F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
@@ -200,7 +200,7 @@ def spearman_pairs(processed: DataFrame, pairs=SPEARMAN_PAIRS, min_rows: int = 3
 
 def iqr_outliers(processed: DataFrame, measures=OUTLIER_MEASURES, min_rows: int = 10) -> DataFrame:
     spark = processed.sparkSession
-    processed = materialize(processed.select(*[m for m in measures if m in processed.columns]))
+    processed = store(processed.select(*[m for m in measures if m in processed.columns]))
     rows = []
     quart = multi_quantiles(processed, {m: [0.25, 0.75] for m in measures if m in processed.columns})
     for m in measures:
@@ -272,7 +272,7 @@ def normality_test(processed: DataFrame, value: str = "total_goals",
     """
     ship_package(processed.sparkSession)
     g = list(group)
-    data = materialize(processed.where(F.col(value).isNotNull()).select(
+    data = store(processed.where(F.col(value).isNotNull()).select(
         *g, "match_id", F.col(value).cast("double").alias("x"),
         (F.pmod(F.xxhash64(F.lit(seed), F.col("match_id").cast("string")), F.lit(1 << 52))
          .cast("double") / float(1 << 52)).alias("u")))
@@ -309,7 +309,7 @@ def false_discovery_rate(df: DataFrame, p: str) -> DataFrame:
     total = counts.agg(F.sum("n")).scalar()
     ranked = prefix_counts(counts, [], p, ["n"])
     rates = ranked.select(p, (F.col(p) * (total / (F.col("below_n") + F.col("n")))).alias("rate"))
-    rates = materialize(rates.repartitionByRange(p).withColumn("bucket", F.spark_partition_id()))
+    rates = store(rates.repartitionByRange(p).withColumn("bucket", F.spark_partition_id()))
     upwards = Window.partitionBy("bucket").orderBy(p).rowsBetween(0, Window.unboundedFollowing)
     later = Window.orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)      # one row per bucket
     higher = rates.groupBy("bucket").agg(F.min("rate").alias("lowest")).select("bucket", F.min("lowest").over(later).alias("higher"))
