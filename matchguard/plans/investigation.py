@@ -72,8 +72,8 @@ def team_alert_excess(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 def standings_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """League position of both sides before each match, which shows how much was at stake."""
-    return standings.standings_before(materialize(processed_league(spark, data_dir).select(
-        "match_id", "date", *standings.LEAGUE, "home_team", "away_team", "home_goals", "away_goals", "result")))
+    return standings.standings_before(processed_league(spark, data_dir).select(
+        "match_id", "date", *standings.LEAGUE, "home_team", "away_team", "home_goals", "away_goals", "result"))
 
 
 def expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
-from matchguard.operators import drift, goal_model
+from matchguard.operators import drift, goal_model, standings
 from matchguard.plans import cup, cup_sql, investigation
 
 
@@ -82,3 +83,19 @@ def test_drift_of_landed_matches(spark, sf001):
     rows = investigation.scorer_drift(spark, sf001).collect()
     assert rows and all(r.distance is None or 0 <= r.distance <= 1 for r in rows)
     assert any(r.new_matches for r in rows) and len({r.feature for r in rows}) == 12
+
+
+def test_a_season_is_kept_as_its_moves(spark):
+    # Ten teams of which two play a day: rows follow the matches, not teams times days.
+    rows = [(i, f"2024-01-{i + 1:02d}", "2023-2024", "E0", f"t{2 * i % 10}", f"t{2 * i % 10 + 1}", 1, 0, "H") for i in range(20)]
+    matches = spark.createDataFrame(rows, "match_id long, date string, season string, league_code string, home_team string, "
+                                          "away_team string, home_goals int, away_goals int, result string").withColumn("date", F.to_date("date"))
+    moves = standings.sides_before(matches).select(F.inline("moves")).collect()
+    assert len(moves) == 2 * 2 * 20 + 10 and sum(m.change for m in moves) == 10
+
+
+def test_teams_above_counts_better_places_of_earlier_days():
+    rng = np.random.default_rng(1)
+    day, place, change = rng.integers(0, 37, 300), rng.integers(0, 9, 300), rng.integers(-1, 2, 300)
+    expected = [change[(day <= d) & (place < p)].sum() for d, p in zip(day, place)]
+    assert standings.teams_above(day, place, change).tolist() == expected
