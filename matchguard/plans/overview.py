@@ -1,7 +1,6 @@
 """Composite views: the exploratory report and the dashboard start-up view.
 
-Each materializes the processed feeds it needs once (a checkpoint in the
-shared folder), runs the individual reports on them and stacks the results
+Each reads the processed feeds it needs from stored tables, runs the individual reports on them and stacks the results
 into one long table ``(section, item, metric, value)``: ``item`` joins a
 report's key columns with ``/`` and every numeric column becomes a metric.
 """
@@ -17,7 +16,7 @@ from matchguard.operators import reports, scoring, statistics
 from matchguard.plans.cup import processed_cup
 from matchguard.plans.league import processed_league
 from matchguard.plans.scores import kpi, league_table, monthly, score_histogram, score_table
-from matchguard.session import materialize
+from matchguard.session import materialize, store
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
             T.DecimalType, T.BooleanType)
@@ -43,8 +42,8 @@ def _stack(parts: list[DataFrame]) -> DataFrame:
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries, distributions, chart data, tests and outliers over both feeds."""
-    league = materialize(processed_league(spark, data_dir))
-    cup = materialize(processed_cup(spark, data_dir))
+    league = processed_league(spark, data_dir)
+    cup = store(processed_cup(spark, data_dir))
     parts = []
     for feed, df in (("league", league), ("cup", cup)):
         parts.append(long_form(f"{feed}_rows", df.agg(F.count(F.lit(1)).alias("rows")), []))
