@@ -17,7 +17,7 @@ from matchguard.functions.columns import number_or_null
 from matchguard.operators import reports, scoring
 from matchguard.plans.league import processed_league
 from matchguard.plans.scores import score_table
-from matchguard.session import materialize, output_root, write_table
+from matchguard.session import output_root, write_table
 
 # Columns of processed matches that the tables below are made of.
 SOURCE_COLUMNS = {"odds_movement_home", "odds_movement_draw", "odds_movement_away", "b365_over25", "b365_under25",
@@ -93,10 +93,10 @@ def relational_tables(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 
 def _source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed columns the tables need, worked out once for all of them."""
+    """The columns of the stored processed table that the tables need."""
     processed = processed_league(spark, data_dir)
     wanted = {*SOURCE_COLUMNS, *MATCH_COLUMNS, *(f"{s}_{k}" for s in ("home", "away") for k in STATS_SIDES)}
-    return materialize(processed.select(*[c for c in processed.columns if c in wanted]))
+    return processed.select(*[c for c in processed.columns if c in wanted])
 
 
 def violations(matches: DataFrame, odds: DataFrame, scores: DataFrame) -> DataFrame:
