@@ -23,7 +23,7 @@ def referee_card_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Referees are averaged first and joined back, so the matches of a busy one never meet
     in one task.  Matches without a referee have no average.
     """
-    matches = materialize(processed_league(spark, data_dir).select(
+    matches = materialize(processed_league(spark, data_dir, "match_id", "referee", "total_cards").select(
         "match_id", blank_to_null("referee").alias("referee"), "total_cards"))
     averages = matches.where(F.col("referee").isNotNull()).groupBy("referee").agg(
         F.count("total_cards").alias("referee_matches"), F.avg("total_cards").alias("referee_avg_cards"),
@@ -44,7 +44,8 @@ def bookmaker_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(source).alias("source"), *[
             F.col(f"{source}_{o}").alias(name) for o, name in (("home", "h"), ("draw", "d"), ("away", "a"))])
 
-    rows = processed_league(spark, data_dir).select(
+    columns = [f"{s}_{o}" for s in (*BOOKMAKERS, "ps_close") for o in ("home", "draw", "away")]
+    rows = processed_league(spark, data_dir, "league_code", "result", *columns).select(
         "league_code", "result", F.inline(F.array(*[prices(s) for s in (*BOOKMAKERS, "ps_close")])))
     for price in ("h", "d", "a"):
         # NaN sorts above infinity, so it fails the second test.

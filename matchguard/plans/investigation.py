@@ -29,7 +29,7 @@ def late_money(spark: SparkSession, data_dir: str) -> DataFrame:
     prices count; each gives three outcomes.
     """
     prices = [f"{source}_{o}" for source in ("ps", "ps_close") for o in OUTCOMES]
-    matches = processed_league(spark, data_dir).select("league_code", "result", *prices)
+    matches = processed_league(spark, data_dir, "league_code", "result", *prices)
     for price in prices:
         matches = matches.where((F.col(price) > 0) & (F.col(price) < float("inf")))    # not NaN either
     total = {source: sum((1 / F.col(f"{source}_{o}") for o in OUTCOMES), F.lit(0.0)) for source in ("ps", "ps_close")}
@@ -72,13 +72,14 @@ def team_alert_excess(spark: SparkSession, data_dir: str, run_id: int | None = N
 
 def standings_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """League position of both sides before each match, which shows how much was at stake."""
-    return standings.standings_before(processed_league(spark, data_dir).select(
-        "match_id", "date", *standings.LEAGUE, "home_team", "away_team", "home_goals", "away_goals", "result"))
+    return standings.standings_before(processed_league(
+        spark, data_dir, "match_id", "date", *standings.LEAGUE, "home_team", "away_team", "home_goals", "away_goals", "result"))
 
 
 def expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goals of each side against those expected from both teams' strength that season."""
-    return goal_model.expected_goals(processed_league(spark, data_dir), DEFAULT_THRESHOLDS.goals_deviation)
+    return goal_model.expected_goals(processed_league(
+        spark, data_dir, "match_id", *goal_model.PAIR, "home_goals", "away_goals"), DEFAULT_THRESHOLDS.goals_deviation)
 
 
 def scorer_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def dashboard_overview(spark: SparkSession, data_dir: str, run_id: int | None =
                        sample: int = 3000, seed: int = 42) -> DataFrame:
     """Headline figures and the data behind the four start-up charts of one run."""
     scores = materialize(scoring.one_run(score_table(spark, data_dir), run_id))
-    league = processed_league(spark, data_dir).where(
+    league = processed_league(spark, data_dir, "match_id", "odds_movement_abs_max", "total_goals").where(
         F.col("odds_movement_abs_max").isNotNull() & F.col("total_goals").isNotNull())
     picked = reports.seeded_sample(league, sample, seed).select(
         "match_id", "odds_movement_abs_max", "total_goals")
